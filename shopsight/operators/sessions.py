@@ -16,19 +16,23 @@ from shopsight.functions.exprs import flag, money, money_units
 from shopsight.functions.schema import SESSION_KEYS, STAGES
 
 
-def session_table(events: DataFrame, stages: Sequence[str] = STAGES) -> DataFrame:
+def session_table(
+    events: DataFrame, stages: Sequence[str] = STAGES, extra_keys: Sequence[str] = ()
+) -> DataFrame:
     """Roll flat events up to session rows.
 
     Per row: a 0/1 flag per stage (some event has exactly that name), ``revenue``
     (sum of purchase_revenue over all events of any name, NULL as 0) and
     ``total_events_in_session`` (input rows, repeats included).  The aggregate is
     computed partially before the shuffle, so a key holding a large share of all
-    events costs one row per map task on the wire.
+    events costs one row per map task on the wire.  ``extra_keys`` split rows
+    further (by shard, say) into partial rows that :func:`merge_session_rows`
+    combines later.
     """
     aggs = [F.max(flag(F.col("event_name") == F.lit(s))).alias(s) for s in stages]
     aggs.append(money("purchase_revenue").alias("revenue"))
     aggs.append(F.count(F.lit(1)).alias("total_events_in_session"))
-    return events.groupBy(*SESSION_KEYS).agg(*aggs)
+    return events.groupBy(*extra_keys, *SESSION_KEYS).agg(*aggs)
 
 
 def merge_session_rows(partials: DataFrame, stages: Sequence[str] = STAGES) -> DataFrame:
