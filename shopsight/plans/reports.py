@@ -12,7 +12,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from shopsight.functions.schema import STAGES
-from shopsight.operators import cohorts, dashboard, funnel, segments, sequence
+from shopsight.operators import behaviour, cohorts, dashboard, funnel, segments, sequence, transactions
 from shopsight.operators.sessions import funnel_totals as _funnel_totals
 from shopsight.plans.common import flat_events, publish_csv, sessions_of
 from shopsight.sources.tables import read_channel_groups
@@ -190,3 +190,65 @@ def new_vs_returning_daily(spark: SparkSession, data_dir: str) -> DataFrame:
 def weekly_active_users(spark: SparkSession, data_dir: str) -> DataFrame:
     """Exact distinct users and sessions per week and device."""
     return cohorts.weekly_active_users(sessions_of(spark, data_dir))
+
+
+# --- transactions, products, pages and engagement --------------------------------
+
+
+def _raw(spark: SparkSession, data_dir: str) -> DataFrame:
+    from shopsight.plans.common import prepare
+    from shopsight.sources.events import read_event_table
+
+    prepare(spark)
+    return read_event_table(spark, data_dir)
+
+
+def transaction_revenue_daily(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Daily transactions, revenue and purchasers, each transaction counted once."""
+    return transactions.transaction_revenue_daily(_raw(spark, data_dir))
+
+
+def refund_summary(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Weekly gross revenue, refunded value and net revenue."""
+    return transactions.refund_summary(_raw(spark, data_dir))
+
+
+def top_items_by_revenue(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The twenty products with the most purchased revenue."""
+    return transactions.top_items_by_revenue(_raw(spark, data_dir), 20)
+
+
+def revenue_by_country(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Users, transactions and revenue per country."""
+    return transactions.revenue_by_country(_raw(spark, data_dir))
+
+
+def first_touch_channel_revenue(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Users, buyers and revenue by the channel group of each user's first event."""
+    rules = funnel.channel_rules(read_channel_groups(spark, data_dir))
+    return transactions.first_touch_channel_revenue(_raw(spark, data_dir), rules)
+
+
+def item_funnel(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per product: sessions that viewed, carted and bought it."""
+    return behaviour.item_funnel(flat_events(spark, data_dir, extra={"items": F.col("items")}))
+
+
+def page_views_by_path(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Page views, viewers and sessions per page address."""
+    return behaviour.page_views_by_path(_raw(spark, data_dir))
+
+
+def engagement_by_device(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Engaged-session share and engagement time per device."""
+    return behaviour.engagement_by_device(_raw(spark, data_dir))
+
+
+def session_duration_by_device(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Session length and depth per device."""
+    return behaviour.session_duration_by_device(flat_events(spark, data_dir))
+
+
+def ordered_funnel(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Closed funnel: stages reached in order within each session."""
+    return behaviour.ordered_funnel(flat_events(spark, data_dir))
