@@ -12,7 +12,19 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from shopsight.functions.schema import STAGES
-from shopsight.operators import behaviour, cohorts, dashboard, funnel, segments, sequence, transactions
+from shopsight.operators import (
+    approx,
+    behaviour,
+    cohorts,
+    dashboard,
+    funnel,
+    gaps,
+    quality,
+    segments,
+    sequence,
+    transactions,
+    users,
+)
 from shopsight.operators.sessions import funnel_totals as _funnel_totals
 from shopsight.plans.common import flat_events, publish_csv, sessions_of
 from shopsight.sources.tables import read_channel_groups
@@ -252,3 +264,106 @@ def session_duration_by_device(spark: SparkSession, data_dir: str) -> DataFrame:
 def ordered_funnel(spark: SparkSession, data_dir: str) -> DataFrame:
     """Closed funnel: stages reached in order within each session."""
     return behaviour.ordered_funnel(flat_events(spark, data_dir))
+
+
+# --- users, identities, gap sessions, data quality and estimates ----------------
+
+
+def _users(spark: SparkSession, data_dir: str) -> DataFrame:
+    from shopsight.sources.tables import read_users
+
+    return read_users(spark, data_dir)
+
+
+def _snapshot_halves(spark: SparkSession, data_dir: str) -> tuple[DataFrame, DataFrame]:
+    """User snapshots split at the middle snapshot date: an older and a newer batch."""
+    snaps = _users(spark, data_dir)
+    bounds = snaps.agg(F.min("snapshot_date").alias("lo"), F.max("snapshot_date").alias("hi")).first()
+    if bounds["lo"] is None:
+        return snaps, snaps.limit(0)
+    cut = bounds["lo"] + (bounds["hi"] - bounds["lo"]) / 2
+    return snaps.where(F.col("snapshot_date") <= F.lit(cut)), snaps.where(F.col("snapshot_date") > F.lit(cut))
+
+
+def latest_user_profile(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Current profile per user, built by upserting two batches of snapshots into a stored dimension."""
+    from shopsight.runtime import new_run_dir
+
+    older, newer = _snapshot_halves(spark, data_dir)
+    run = new_run_dir(spark, "latest_user_profile")
+    users.upsert_profiles(None, older).write.mode("errorifexists").parquet(f"{run}/dimension_v1")
+    stored = spark.read.parquet(f"{run}/dimension_v1")
+    users.upsert_profiles(stored, newer).write.mode("errorifexists").parquet(f"{run}/dimension_v2")
+    return spark.read.parquet(f"{run}/dimension_v2").select(*users.PROFILE_COLUMNS)
+
+
+def user_attribute_history(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Device and country history per user, merging a newer batch into the stored history."""
+    from shopsight.runtime import new_run_dir
+
+    older, newer = _snapshot_halves(spark, data_dir)
+    run = new_run_dir(spark, "user_attribute_history")
+    users.merge_history(None, older).write.mode("errorifexists").parquet(f"{run}/history_v1")
+    stored = spark.read.parquet(f"{run}/history_v1")
+    users.merge_history(stored, newer).write.mode("errorifexists").parquet(f"{run}/history_v2")
+    return spark.read.parquet(f"{run}/history_v2").select(*users.HISTORY_COLUMNS)
+
+
+def user_ltv_by_cohort(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Lifetime value from user snapshots per weekly first-visit cohort."""
+    first = cohorts.user_first_visits(sessions_of(spark, data_dir))
+    profiles = users.latest_profile(users.flat_snapshots(_users(spark, data_dir)))
+    return users.ltv_by_cohort(first, profiles)
+
+
+def identity_stitched_users(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Browser ids grouped into persons through shared signed-in ids."""
+    raw = _raw(spark, data_dir)
+    snaps = _users(spark, data_dir)
+    links = raw.select("user_pseudo_id", "user_id").unionByName(snaps.select("user_pseudo_id", "user_id"))
+    return users.identity_components(links, raw.select("user_pseudo_id"))
+
+
+def gap_based_sessions(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Sessions rebuilt from 30-minute inactivity gaps per user."""
+    return gaps.gap_sessions(flat_events(spark, data_dir))
+
+
+def event_log_quality(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Row and defect counts per log and raw shard date."""
+    from shopsight.plans.common import INTRADAY_TABLE, prepare
+    from shopsight.sources.events import read_event_table
+
+    prepare(spark)
+    return quality.event_log_quality(
+        {"daily": read_event_table(spark, data_dir), "intraday": read_event_table(spark, data_dir, INTRADAY_TABLE)}
+    )
+
+
+def quarantine_bad_events(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Split the raw log into accepted rows and a quarantine, storing both; return all rows."""
+    from shopsight.runtime import new_run_dir
+
+    split = quality.quarantine_split(_raw(spark, data_dir))
+    run = new_run_dir(spark, "quarantine_bad_events")
+    split.write.mode("errorifexists").partitionBy("accepted").parquet(f"{run}/split")
+    stored = spark.read.parquet(f"{run}/split")
+    return stored.select(
+        "event_name", "user_pseudo_id", "event_timestamp", "ga_session_id", "unique_session_id", "event_date",
+        F.col("accepted").cast("boolean").alias("accepted"), "reason",
+    )
+
+
+def approx_daily_active_users(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Estimated distinct users per UTC date and device."""
+    return approx.approx_daily_active_users(flat_events(spark, data_dir))
+
+
+def approx_session_revenue_quantiles(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Approximate revenue quantiles of revenue-bearing session rows per device."""
+    return approx.approx_revenue_quantiles(sessions_of(spark, data_dir))
+
+
+def approx_top_pages(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Pages with at least one percent of all page views."""
+    return approx.top_pages(behaviour.page_views(_raw(spark, data_dir)))
