@@ -367,3 +367,25 @@ def approx_session_revenue_quantiles(spark: SparkSession, data_dir: str) -> Data
 def approx_top_pages(spark: SparkSession, data_dir: str) -> DataFrame:
     """Pages with at least one percent of all page views."""
     return approx.top_pages(behaviour.page_views(_raw(spark, data_dir)))
+
+
+def purchase_propensity(spark: SparkSession, data_dir: str, kind: str = "logistic") -> DataFrame:
+    """Score held-out users' chance to buy in weeks 2 to 5 from their first eight days.
+
+    The model is fitted on the older eligible users only and stored, together with
+    its training cut-off, under the run's output folder.
+    """
+    from shopsight.operators import propensity
+    from shopsight.runtime import new_run_dir
+
+    examples, _ = propensity.user_examples(sessions_of(spark, data_dir))
+    run = new_run_dir(spark, "purchase_propensity")
+    examples.write.mode("errorifexists").parquet(f"{run}/examples")
+    stored = spark.read.parquet(f"{run}/examples")
+    train, held_out, cutoff = propensity.split_holdout(stored)
+    model = propensity.fit(train, kind)
+    model.write().save(f"{run}/model")
+    spark.createDataFrame([(str(cutoff),)], "training_cutoff string").coalesce(1).write.mode("errorifexists").json(
+        f"{run}/model_cutoff"
+    )
+    return propensity.score(model, held_out)
