@@ -92,6 +92,24 @@ RAW_EVENTS = T.StructType(
     ]
 )
 
+
+
+def raw_events_schema(param_fields: tuple[str, ...] = ("string_value", "int_value", "float_value", "double_value")):
+    """The event log schema with only the given typed value fields in ``event_params``.
+
+    Parquet reads nested fields selectively, but array functions over
+    ``event_params`` keep every field of its elements; declaring only the fields a
+    job needs (the session id is an ``int_value``) keeps the others on disk.
+    """
+    value = T.StructType([f for f in _PARAM_VALUE.fields if f.name in param_fields])
+    params = T.ArrayType(T.StructType([T.StructField("key", T.StringType()), T.StructField("value", value)]))
+    return T.StructType(
+        [T.StructField("event_params", params) if f.name == "event_params" else f for f in RAW_EVENTS.fields]
+    )
+
+
+SESSION_READ_SCHEMA = raw_events_schema(("int_value",))
+
 # Daily user snapshots.
 RAW_USERS = T.StructType(
     [

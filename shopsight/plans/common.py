@@ -6,6 +6,7 @@ from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame, SparkSession
 
+from shopsight.functions.schema import SESSION_READ_SCHEMA
 from shopsight.operators.sessions import session_table
 from shopsight.runtime import new_run_dir
 from shopsight.sources.events import flatten_events, read_event_table
@@ -21,9 +22,12 @@ def prepare(spark: SparkSession) -> None:
 
 
 def flat_events(spark: SparkSession, data_dir: str, table: str = EVENTS_TABLE, **kwargs) -> DataFrame:
-    """The flat, session-keyed events of one event table under ``data_dir``."""
+    """The flat, session-keyed events of one event table under ``data_dir``.
+
+    Reads parameter values as integers only, which is all the session key needs.
+    """
     prepare(spark)
-    return flatten_events(read_event_table(spark, data_dir, table), **kwargs)
+    return flatten_events(read_event_table(spark, data_dir, table, SESSION_READ_SCHEMA), **kwargs)
 
 
 def sessions_of(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -6,6 +6,7 @@ from collections.abc import Iterable, Mapping
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from shopsight.functions.exprs import key_count, micros_to_date, param_value
 from shopsight.functions.schema import RAW_EVENTS
@@ -24,7 +25,7 @@ def shard_glob(data_dir: str, table: str) -> str:
     return f"{root}/{table}{{.parquet,_[0-9]*}}"
 
 
-def read_events(spark: SparkSession, paths: str | Iterable[str]) -> DataFrame:
+def read_events(spark: SparkSession, paths: str | Iterable[str], schema: StructType = RAW_EVENTS) -> DataFrame:
     """Read every event shard matching ``paths`` as one nested table.
 
     The schema is declared, never inferred: extra fields in a shard are ignored and
@@ -32,12 +33,14 @@ def read_events(spark: SparkSession, paths: str | Iterable[str]) -> DataFrame:
     """
     if isinstance(paths, str):
         paths = [paths]
-    return spark.read.schema(RAW_EVENTS).parquet(*paths)
+    return spark.read.schema(schema).parquet(*paths)
 
 
-def read_event_table(spark: SparkSession, data_dir: str, table: str = "web_events") -> DataFrame:
-    """All shards of one event table under a data folder."""
-    return read_events(spark, shard_glob(data_dir, table))
+def read_event_table(
+    spark: SparkSession, data_dir: str, table: str = "web_events", schema: StructType = RAW_EVENTS
+) -> DataFrame:
+    """All shards of one event table under a data folder (``schema`` may be a narrower one)."""
+    return read_events(spark, shard_glob(data_dir, table), schema)
 
 
 def session_id(params: str | Column = "event_params", on_repeat: str = "fail") -> Column:

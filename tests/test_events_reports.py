@@ -28,6 +28,4 @@ def test_report_matches_reference_sql(spark, request, which, name, job, sql, ord
     data_dir = request.getfixturevalue(which)
     got = [tuple(r) for r in job(spark, data_dir).collect()]
     want = duck(data_dir).execute(sql).fetchall()
-    if name == "ordered_funnel":
-        want = [tuple(r[1:]) for r in want]
     compare(got, want, ordered=ordered)
