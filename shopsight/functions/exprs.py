@@ -75,6 +75,15 @@ def params_with_key(params: str | Column, key: str) -> Column:
     return F.filter(col(params), lambda p: p["key"] == F.lit(key))
 
 
+def key_count(params: str | Column, key: str) -> Column:
+    """How many entries of a parameter list carry ``key`` (0 for a NULL list).
+
+    Built from array built-ins that compile to generated code (no lambda).
+    """
+    keys = col(params).getField("key")
+    return F.coalesce(F.size(keys) - F.size(F.array_remove(keys, F.lit(key))), F.lit(0))
+
+
 def param_value(
     params: str | Column,
     key: str,
@@ -86,22 +95,20 @@ def param_value(
     NULL when the list is NULL or empty, when no entry has ``key`` or when that
     entry's ``field`` is NULL.  ``on_repeat`` decides what a list holding ``key``
     twice gives: ``"fail"`` raises (the lookup is a scalar subquery in spirit),
-    ``"null"`` gives NULL and ``"first"`` takes the first entry.
+    ``"null"`` gives NULL and ``"first"`` takes the first entry.  The lookup uses
+    ``array_position`` over the key array, which stays inside whole-stage code
+    generation, unlike a lambda over the entries.
     """
-    matches = params_with_key(params, key)
-    value = F.get(matches, 0)["value"][field]
+    p = col(params)
+    pos = F.array_position(p.getField("key"), F.lit(key))
+    value = F.when(pos > 0, F.element_at(p.getField("value").getField(field), pos.cast("int")))
     if on_repeat == "first":
         return value
+    repeats = key_count(p, key) > 1
     if on_repeat == "null":
-        return F.when(F.size(matches) > 1, F.lit(None)).otherwise(value)
+        return F.when(repeats, F.lit(None)).otherwise(value)
     if on_repeat == "fail":
-        return F.when(
-            F.size(matches) > 1,
-            F.raise_error(F.lit(f"event holds the parameter '{key}' more than once")),
-        ).otherwise(value)
+        return F.when(repeats, F.raise_error(F.lit(f"event holds the parameter '{key}' more than once"))).otherwise(
+            value
+        )
     raise ValueError(f"unknown on_repeat mode: {on_repeat!r}")
-
-
-def key_count(params: str | Column, key: str) -> Column:
-    """How many entries of a parameter list carry ``key`` (0 for a NULL list)."""
-    return F.coalesce(F.size(params_with_key(params, key)), F.lit(0))
