@@ -176,3 +176,42 @@ def ordered_funnel(events: DataFrame, stages: Sequence[str] = STAGES) -> DataFra
         counts = counts.unionByName(reached.select(F.lit(stage).alias("_stage")))
     sums = counts.agg(*[F.count(F.when(F.col("_stage") == F.lit(s), F.lit(1))).alias(s) for s in stages])
     return stage_rows(sums, (), stages)
+
+
+def funnel_by_landing_page(raw: DataFrame) -> DataFrame:
+    """Per landing page: sessions and how many reach each later funnel stage.
+
+    A session is a non-NULL session key over all its events; its landing page is
+    the page address (without query string) of its earliest page view (ties: the
+    smaller address, NULL last), NULL when it has none.  Stage flags are
+    independent, as in the session funnel.  One partial aggregate per session and
+    one per page.
+    """
+    from shopsight.sources.events import session_id, session_key
+
+    stages = ("view_item", "add_to_cart", "begin_checkout", "purchase")
+    events = raw.select(
+        session_key("user_pseudo_id", session_id()).alias(KEY),
+        "event_name",
+        "event_timestamp",
+        page_of(),
+    ).where(F.col(KEY).isNotNull())
+    view = F.col("event_name") == F.lit("page_view")
+    first_view = F.min(
+        F.when(view, F.struct(F.col("event_timestamp"), F.col("page").isNull().alias("_null"), F.col("page")))
+    )
+    per_session = events.groupBy(KEY).agg(
+        first_view.alias("_landing"),
+        *[F.max((F.col("event_name") == F.lit(s)).cast("int")).alias(s) for s in stages],
+    )
+    return (
+        per_session.groupBy(F.col("_landing.page").alias("landing_page"))
+        .agg(
+            F.count(F.lit(1)).alias("sessions"),
+            F.sum("view_item").cast("long").alias("sessions_with_product_view"),
+            F.sum("add_to_cart").cast("long").alias("sessions_with_cart"),
+            F.sum("begin_checkout").cast("long").alias("sessions_with_checkout"),
+            F.sum("purchase").cast("long").alias("sessions_with_purchase"),
+        )
+        .withColumn("purchase_rate", ratio("sessions_with_purchase", "sessions", 4))
+    )

@@ -102,3 +102,22 @@ SELECT funnel_stage, sessions, conversion_rate FROM (
   UNION ALL SELECT 5, 'purchase', f, round(f::DOUBLE / NULLIF(d, 0) * 100) / 100 FROM c
 ) ORDER BY o"""
 )
+
+LANDING_PAGE_FUNNEL_SQL = (
+    "WITH "
+    + _KEYED_WITH_RAW
+    + """,
+s AS (
+  SELECT unique_session_id,
+    (min(CASE WHEN event_name = 'page_view' THEN struct_pack(t := ts_us,
+        n := regexp_extract(page_location, '^[^?#]*', 0) IS NULL,
+        p := regexp_extract(page_location, '^[^?#]*', 0)) END)).p landing_page,
+    MAX(CASE WHEN event_name = 'view_item' THEN 1 ELSE 0 END) v, MAX(CASE WHEN event_name = 'add_to_cart' THEN 1 ELSE 0 END) c,
+    MAX(CASE WHEN event_name = 'begin_checkout' THEN 1 ELSE 0 END) b, MAX(CASE WHEN event_name = 'purchase' THEN 1 ELSE 0 END) p
+  FROM events WHERE unique_session_id IS NOT NULL GROUP BY 1
+)
+SELECT landing_page, CAST(COUNT(*) AS BIGINT) sessions, CAST(SUM(v) AS BIGINT) sessions_with_product_view,
+  CAST(SUM(c) AS BIGINT) sessions_with_cart, CAST(SUM(b) AS BIGINT) sessions_with_checkout,
+  CAST(SUM(p) AS BIGINT) sessions_with_purchase, round(SUM(p) / COUNT(*) * 10000) / 10000 purchase_rate
+FROM s GROUP BY 1"""
+)

@@ -161,3 +161,31 @@ SELECT cohort_week, first_source, CAST(COUNT(DISTINCT user_pseudo_id) AS BIGINT)
   round(SUM(revenue) / COUNT(DISTINCT user_pseudo_id) * 100) / 100 revenue_per_user
 FROM x GROUP BY 1, 2 ORDER BY 1, 2 NULLS FIRST"""
 )
+
+COHORT_RETENTION_BY_CHANNEL_SQL = (
+    "WITH "
+    + SESSION_ROWS_CTE
+    + _FIRST_VISITS_CTE
+    + _WEEKS_CTE
+    + """,
+ft AS (
+  SELECT user_pseudo_id, (min(struct_pack(t := ts_us, sn := traffic_source IS NULL, s := traffic_source,
+      mn := traffic_medium IS NULL, m := traffic_medium))) x
+  FROM events WHERE user_pseudo_id IS NOT NULL GROUP BY 1
+),
+rules AS (
+  SELECT lower(trim(source)) src, lower(trim(medium)) med, arg_min(channel_group, rule_id) channel_group
+  FROM channel_groups GROUP BY 1, 2
+),
+fe AS (
+  SELECT ft.user_pseudo_id, COALESCE(r.channel_group, 'Unassigned') first_channel_group FROM ft
+  LEFT JOIN rules r ON lower(trim(ft.x.s)) = r.src AND lower(trim(ft.x.m)) = r.med
+),
+c AS (SELECT cohort_week, first_channel_group, week_number, CAST(COUNT(DISTINCT wk.user_pseudo_id) AS BIGINT) users
+      FROM wk LEFT JOIN fe USING (user_pseudo_id) GROUP BY 1, 2, 3),
+i AS (SELECT cohort_week, first_channel_group, users initial_users FROM c WHERE week_number = 0)
+SELECT c.cohort_week, c.first_channel_group, c.week_number, c.users, i.initial_users,
+  round(c.users * 100.0 / i.initial_users * 100) / 100 weekly_retention
+FROM c JOIN i ON c.cohort_week = i.cohort_week AND c.first_channel_group IS NOT DISTINCT FROM i.first_channel_group
+ORDER BY 1, 2 NULLS FIRST, 3"""
+)

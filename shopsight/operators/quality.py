@@ -77,6 +77,17 @@ def event_log_quality(logs: dict[str, DataFrame]) -> DataFrame:
     ).orderBy("source", "event_date")
 
 
+def refusal_reason() -> F.Column:
+    """Why a raw row cannot be keyed, NULL when it can: the first of no timestamp,
+    no event name, or the session id parameter more than once."""
+    repeats = key_count("event_params", SESSION_ID_KEY) >= 2
+    return (
+        F.when(F.col("event_timestamp").isNull(), F.lit("no_timestamp"))
+        .when(F.col("event_name").isNull(), F.lit("no_event_name"))
+        .when(repeats, F.lit("repeated_session_id"))
+    )
+
+
 def quarantine_split(raw: DataFrame) -> DataFrame:
     """Every raw row, flattened, with ``accepted`` and the ``reason`` it was refused.
 
@@ -86,11 +97,7 @@ def quarantine_split(raw: DataFrame) -> DataFrame:
     """
     repeats = key_count("event_params", SESSION_ID_KEY) >= 2
     sid = F.when(repeats, F.lit(None).cast("long")).otherwise(session_id("event_params", on_repeat="first"))
-    reason = (
-        F.when(F.col("event_timestamp").isNull(), F.lit("no_timestamp"))
-        .when(F.col("event_name").isNull(), F.lit("no_event_name"))
-        .when(repeats, F.lit("repeated_session_id"))
-    )
+    reason = refusal_reason()
     return raw.select(
         "event_name",
         "user_pseudo_id",
@@ -101,3 +108,17 @@ def quarantine_split(raw: DataFrame) -> DataFrame:
         reason.isNull().alias("accepted"),
         reason.alias("reason"),
     )
+
+
+def quarantine_tables(raw: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """The flat event table of accepted rows, and the quarantined rows with their reason.
+
+    Accepted rows are flattened as by :func:`shopsight.sources.events.flatten_events`;
+    quarantined ones keep the identifying columns and the reason they were refused.
+    """
+    from shopsight.sources.events import flatten_events
+
+    tagged = raw.withColumn("_reason", refusal_reason())
+    accepted = flatten_events(tagged.where(F.col("_reason").isNull()).drop("_reason"))
+    quarantined = quarantine_split(tagged.where(F.col("_reason").isNotNull()).drop("_reason")).drop("accepted")
+    return accepted, quarantined

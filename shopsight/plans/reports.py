@@ -344,14 +344,17 @@ def quarantine_bad_events(spark: SparkSession, data_dir: str) -> DataFrame:
     """Split the raw log into accepted rows and a quarantine, storing both; return all rows."""
     from shopsight.runtime import new_run_dir
 
-    split = quality.quarantine_split(_raw(spark, data_dir))
+    raw = _raw(spark, data_dir)
     run = new_run_dir(spark, "quarantine_bad_events")
-    split.write.mode("errorifexists").partitionBy("accepted").parquet(f"{run}/split")
-    stored = spark.read.parquet(f"{run}/split")
-    return stored.select(
-        "event_name", "user_pseudo_id", "event_timestamp", "ga_session_id", "unique_session_id", "event_date",
-        F.col("accepted").cast("boolean").alias("accepted"), "reason",
+    accepted, quarantined = quality.quarantine_tables(raw)
+    accepted.write.mode("errorifexists").partitionBy("event_date").parquet(f"{run}/events")
+    quarantined.write.mode("errorifexists").parquet(f"{run}/quarantine")
+    columns = ["event_name", "user_pseudo_id", "event_timestamp", "ga_session_id", "unique_session_id", "event_date"]
+    kept = spark.read.parquet(f"{run}/events").select(
+        *columns, F.lit(True).alias("accepted"), F.lit(None).cast("string").alias("reason")
     )
+    refused = spark.read.parquet(f"{run}/quarantine").select(*columns, F.lit(False).alias("accepted"), "reason")
+    return kept.unionByName(refused)
 
 
 def approx_daily_active_users(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -389,3 +392,20 @@ def purchase_propensity(spark: SparkSession, data_dir: str, kind: str = "logisti
         f"{run}/model_cutoff"
     )
     return propensity.score(model, held_out)
+
+
+def funnel_by_landing_page(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Sessions and later funnel stages per landing page."""
+    return behaviour.funnel_by_landing_page(_raw(spark, data_dir))
+
+
+def cohort_retention_by_channel(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Weekly cohort retention split by the channel group of each user's first event."""
+    raw = _raw(spark, data_dir)
+    rules = funnel.channel_rules(read_channel_groups(spark, data_dir))
+    firsts = funnel.with_channel_group(transactions.first_touch(raw), rules).select(
+        "user_pseudo_id", F.col("channel_group").alias("first_channel_group")
+    )
+    return cohorts.weekly_retention_by_first(sessions_of(spark, data_dir), firsts, "first_channel_group").select(
+        "cohort_week", "first_channel_group", "week_number", "users", "initial_users", "weekly_retention"
+    )

@@ -44,7 +44,11 @@ def build_session(app_name: str = "shopsight", master: str | None = None, **conf
 
 def checkpoint_dir(spark: SparkSession) -> str:
     """The shared checkpoint directory of the session, set to a fresh local one if unset."""
-    sc = spark.sparkContext
+    try:
+        sc = spark.sparkContext
+    except Exception:
+        configured = spark.conf.get("spark.checkpoint.dir", None)
+        return configured or tempfile.mkdtemp(prefix="shopsight-checkpoint-")
     current = sc.getCheckpointDir()
     if current:
         return current

@@ -4,7 +4,7 @@ from __future__ import annotations
 
 import pytest
 
-from shopsight.operators import behaviour_sql, transactions_sql
+from shopsight.operators import behaviour_sql, cohorts_sql, transactions_sql
 from shopsight.plans import reports
 from tests.helpers import compare, duck
 
@@ -19,6 +19,8 @@ CASES = [
     ("engagement_by_device", reports.engagement_by_device, behaviour_sql.ENGAGEMENT_SQL, False),
     ("session_duration_by_device", reports.session_duration_by_device, behaviour_sql.SESSION_DURATION_SQL, False),
     ("ordered_funnel", reports.ordered_funnel, behaviour_sql.ORDERED_FUNNEL_SQL, True),
+    ("funnel_by_landing_page", reports.funnel_by_landing_page, behaviour_sql.LANDING_PAGE_FUNNEL_SQL, False),
+    ("cohort_retention_by_channel", reports.cohort_retention_by_channel, cohorts_sql.COHORT_RETENTION_BY_CHANNEL_SQL, True),
 ]
 
 
