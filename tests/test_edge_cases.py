@@ -195,3 +195,25 @@ def test_rounding_and_weeks(spark):
         F.trunc(F.lit("2021-01-01").cast("date"), "week").alias("monday"),
     ).first()
     assert row["r"] == 0.57 and row["z"] is None and row["monday"] == dt.date(2020, 12, 28)
+
+
+def test_join_free_segments_equal_labelled_rows(spark, sf01):
+    from shopsight.plans.common import sessions_of
+
+    sessions = sessions_of(spark, sf01)
+    fast = {r["user_type"]: (r["users"], r["purchasers"], r["total_revenue"]) for r in segments.high_intent_segments(sessions).collect()}
+    slow = {
+        r["user_type"]: (r["users"], r["purchasers"], r["total_revenue"])
+        for r in segments.segment_revenue_check(segments.high_intent_session_rows(sessions)).collect()
+    }
+    assert fast.keys() == slow.keys()
+    for k in fast:
+        assert fast[k][:2] == slow[k][:2] and abs(fast[k][2] - slow[k][2]) < 1e-6
+
+
+def test_command_line_lists_jobs(capsys):
+    from shopsight.__main__ import main
+
+    assert main(["--list"]) == 0
+    out = capsys.readouterr().out.split()
+    assert "overall_funnel_report" in out and "dashboard_refresh" in out
