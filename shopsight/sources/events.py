@@ -103,6 +103,17 @@ FLAT_COLUMNS = (
 )
 
 
+def with_session_key(events: DataFrame, user: str = "user_pseudo_id", sid: str = "ga_session_id") -> DataFrame:
+    """Add ``unique_session_id`` and the UTC ``event_date`` to events with a session id.
+
+    ``events`` carry ``event_timestamp`` as a timestamp (as produced by
+    :func:`flatten_events`, which already adds both columns).
+    """
+    return events.withColumn("unique_session_id", session_key(user, sid)).withColumn(
+        "event_date", micros_to_date(F.unix_micros("event_timestamp"))
+    )
+
+
 def with_event_param(
     raw: DataFrame, key: str, field: str = "int_value", name: str = "param_value", on_repeat: str = "fail"
 ) -> DataFrame:

@@ -34,6 +34,10 @@ _CSV_OPTIONS = {
 
 COMMIT_MARKER = "_committed"
 
+# On read, only an unquoted empty field is NULL; a quoted empty field ("") is the
+# empty string.  The reader's own null marker is set to a value no field holds.
+_READ_NULL_MARKER = "\u0000"
+
 
 def export_csv(df: DataFrame, path: str, sep: str = ",", single_file: bool = False) -> str:
     """Write ``df`` as a CSV folder with a header line; returns ``path``.
@@ -61,6 +65,7 @@ def read_result_csv(
         .option("sep", sep)
         .option("multiLine", "true" if multiline else "false")
         .option("mode", "FAILFAST")
+        .option("nullValue", _READ_NULL_MARKER)
         .csv(path)
     )
 

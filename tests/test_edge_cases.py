@@ -217,3 +217,19 @@ def test_command_line_lists_jobs(capsys):
     assert main(["--list"]) == 0
     out = capsys.readouterr().out.split()
     assert "overall_funnel_report" in out and "dashboard_refresh" in out
+
+
+def test_kpi_tiles(spark, sessions):
+    f = funnel.overall_funnel(sessions)
+    assert dashboard.kpi_total_sessions(f).first()[0] == 2
+    assert dashboard.kpi_purchases(f).first()[0] == 4
+    assert dashboard.kpi_purchase_cvr(f).first()[0] == 1.33
+    assert dashboard.kpi_total_revenue(sessions).first()[0] == 155.0
+
+
+def test_with_session_key_matches_flatten(spark):
+    from shopsight.sources.events import with_session_key
+
+    flat = flatten_events(_raw(spark))
+    again = with_session_key(flat.drop("unique_session_id", "event_date")).select(*flat.columns)
+    assert sorted(map(tuple, again.collect()), key=str) == sorted(map(tuple, flat.collect()), key=str)
