@@ -25,7 +25,13 @@ OUTPUT_DIR_KEY = "shopsight.output.dir"
 
 
 def build_session(app_name: str = "shopsight", master: str | None = None, **conf: str) -> SparkSession:
-    """A session configured for the jobs: UTC clock, adaptive execution, no web UI."""
+    """A session configured for the jobs: UTC clock, adaptive execution, no web UI.
+
+    Adaptive execution re-plans at every shuffle: it coalesces small partitions,
+    splits skewed join partitions and sizes shuffle partitions towards 256 MB, so
+    ``spark.sql.shuffle.partitions`` can be set high (the cluster's core count times
+    a few) without producing tiny tasks on small inputs.  Scan splits are 256 MB.
+    """
     builder = SparkSession.builder.appName(app_name)
     if master:
         builder = builder.master(master)
@@ -34,6 +40,8 @@ def build_session(app_name: str = "shopsight", master: str | None = None, **conf
         "spark.sql.adaptive.enabled": "true",
         "spark.sql.adaptive.coalescePartitions.enabled": "true",
         "spark.sql.adaptive.skewJoin.enabled": "true",
+        "spark.sql.adaptive.advisoryPartitionSizeInBytes": "256m",
+        "spark.sql.files.maxPartitionBytes": "256m",
         "spark.ui.enabled": "false",
     }
     defaults.update(conf)
