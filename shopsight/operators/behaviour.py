@@ -11,7 +11,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from shopsight.functions.exprs import param_value, ratio
+from shopsight.functions.exprs import micros_to_date, monday, param_value, ratio
 from shopsight.functions.schema import STAGES
 from shopsight.operators.aggregates import exact_distinct_counts
 from shopsight.operators.funnel import stage_rows
@@ -215,3 +215,55 @@ def funnel_by_landing_page(raw: DataFrame) -> DataFrame:
         )
         .withColumn("purchase_rate", ratio("sessions_with_purchase", "sessions", 4))
     )
+
+
+def checkout_abandonment_by_device(raw: DataFrame) -> DataFrame:
+    """Per session device and week: sessions that begin checkout but do not purchase.
+
+    A session is a non-NULL session key; its week is the Monday on or before the
+    UTC date of its first event and its device the most frequent device category
+    among its events (ties: the smaller value, NULL losing).  checkout_sessions
+    have a begin_checkout event, abandoned_sessions are those among them with no
+    purchase event under the same key, and abandonment_rate is their share (4
+    decimals).  One scan: the log is reduced per (session, device), then per
+    session, with no join.
+    """
+    from shopsight.sources.events import session_id, session_key
+
+    dev = F.col("device_category")
+    per_device = (
+        raw.select(
+            session_key("user_pseudo_id", session_id()).alias(KEY),
+            F.col("device.category").alias("device_category"),
+            "event_name",
+            "event_timestamp",
+        )
+        .where(F.col(KEY).isNotNull())
+        .groupBy(KEY, "device_category")
+        .agg(
+            F.count(F.lit(1)).alias("_n"),
+            F.min("event_timestamp").alias("_first"),
+            F.max((F.col("event_name") == F.lit("begin_checkout")).cast("int")).alias("_checkout"),
+            F.max((F.col("event_name") == F.lit("purchase")).cast("int")).alias("_purchase"),
+        )
+    )
+    per_session = (
+        per_device.groupBy(KEY)
+        .agg(
+            F.min(F.struct((-F.col("_n")).alias("_neg"), dev.isNull().alias("_null"), dev)).alias("_best"),
+            F.min("_first").alias("_first"),
+            F.max("_checkout").alias("_checkout"),
+            F.max("_purchase").alias("_purchase"),
+        )
+        .where(F.col("_checkout") == 1)
+    )
+    return (
+        per_session.groupBy(
+            F.col("_best.device_category").alias("device_category"), monday(micros_to_date("_first")).alias("week_start")
+        )
+        .agg(
+            F.count(F.lit(1)).alias("checkout_sessions"),
+            F.sum((F.coalesce(F.col("_purchase"), F.lit(0)) == 0).cast("long")).alias("abandoned_sessions"),
+        )
+        .withColumn("abandonment_rate", ratio("abandoned_sessions", "checkout_sessions", 4))
+    )

@@ -121,3 +121,20 @@ SELECT landing_page, CAST(COUNT(*) AS BIGINT) sessions, CAST(SUM(v) AS BIGINT) s
   CAST(SUM(p) AS BIGINT) sessions_with_purchase, round(SUM(p) / COUNT(*) * 10000) / 10000 purchase_rate
 FROM s GROUP BY 1"""
 )
+
+CHECKOUT_ABANDONMENT_SQL = (
+    "WITH "
+    + _KEYED_WITH_RAW
+    + _SESSION_DEVICE_CTE
+    + """,
+s AS (
+  SELECT unique_session_id, MIN(ts_us) first_us,
+    MAX(CASE WHEN event_name = 'purchase' THEN 1 ELSE 0 END) purchased
+  FROM events WHERE unique_session_id IS NOT NULL GROUP BY 1
+  HAVING MAX(CASE WHEN event_name = 'begin_checkout' THEN 1 ELSE 0 END) = 1
+)
+SELECT sd.device_category, date_trunc('week', CAST(make_timestamp(first_us) AS DATE))::DATE week_start,
+  CAST(COUNT(*) AS BIGINT) checkout_sessions, CAST(SUM(1 - purchased) AS BIGINT) abandoned_sessions,
+  round(SUM(1 - purchased) / COUNT(*), 4) abandonment_rate
+FROM s JOIN sd USING (unique_session_id) GROUP BY 1, 2"""
+)

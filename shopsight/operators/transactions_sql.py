@@ -92,3 +92,15 @@ SELECT channel_group, CAST(COUNT(*) AS BIGINT) users, CAST(COUNT(b.n) AS BIGINT)
   CAST(COALESCE(SUM(b.r), 0) AS DOUBLE) revenue, CAST(COALESCE(SUM(b.r), 0) AS DOUBLE) / COUNT(*) revenue_per_user
 FROM lab LEFT JOIN b USING (user_pseudo_id) GROUP BY channel_group"""
 )
+
+ITEM_CATEGORY_REVENUE_SQL = (
+    "WITH "
+    + KEPT_TRANSACTIONS_CTE
+    + """,
+k AS (SELECT row_number() OVER () tx, date_trunc('week', event_date)::DATE week_start, items FROM kept),
+e AS (SELECT tx, week_start, UNNEST(items) it FROM k)
+SELECT week_start, it.item_category item_category, CAST(SUM(COALESCE(it.quantity, 0)) AS BIGINT) units,
+  CAST(SUM(COALESCE(it.price, 0) * COALESCE(it.quantity, 0)) AS DOUBLE) item_revenue,
+  CAST(COUNT(DISTINCT tx) AS BIGINT) transactions
+FROM e GROUP BY 1, 2 ORDER BY week_start, item_category NULLS LAST"""
+)

@@ -230,6 +230,16 @@ def top_items_by_revenue(spark: SparkSession, data_dir: str) -> DataFrame:
     return transactions.top_items_by_revenue(_raw(spark, data_dir), 20)
 
 
+def item_category_revenue(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Purchased units and revenue per item category and week, re-sent purchases counted once."""
+    return transactions.item_category_revenue(_raw(spark, data_dir))
+
+
+def checkout_abandonment_by_device(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Sessions that start checkout without buying, per device and week."""
+    return behaviour.checkout_abandonment_by_device(_raw(spark, data_dir))
+
+
 def revenue_by_country(spark: SparkSession, data_dir: str) -> DataFrame:
     """Users, transactions and revenue per country."""
     return transactions.revenue_by_country(_raw(spark, data_dir))

@@ -12,6 +12,7 @@ CASES = [
     ("transaction_revenue_daily", reports.transaction_revenue_daily, transactions_sql.TRANSACTION_REVENUE_DAILY_SQL, True),
     ("refund_summary", reports.refund_summary, transactions_sql.REFUND_SUMMARY_SQL, True),
     ("top_items_by_revenue", reports.top_items_by_revenue, transactions_sql.TOP_ITEMS_SQL, True),
+    ("item_category_revenue", reports.item_category_revenue, transactions_sql.ITEM_CATEGORY_REVENUE_SQL, True),
     ("revenue_by_country", reports.revenue_by_country, transactions_sql.REVENUE_BY_COUNTRY_SQL, False),
     ("first_touch_channel_revenue", reports.first_touch_channel_revenue, transactions_sql.FIRST_TOUCH_CHANNEL_SQL, False),
     ("item_funnel", reports.item_funnel, behaviour_sql.ITEM_FUNNEL_SQL, False),
@@ -19,6 +20,12 @@ CASES = [
     ("engagement_by_device", reports.engagement_by_device, behaviour_sql.ENGAGEMENT_SQL, False),
     ("session_duration_by_device", reports.session_duration_by_device, behaviour_sql.SESSION_DURATION_SQL, False),
     ("ordered_funnel", reports.ordered_funnel, behaviour_sql.ORDERED_FUNNEL_SQL, True),
+    (
+        "checkout_abandonment_by_device",
+        reports.checkout_abandonment_by_device,
+        behaviour_sql.CHECKOUT_ABANDONMENT_SQL,
+        False,
+    ),
     ("funnel_by_landing_page", reports.funnel_by_landing_page, behaviour_sql.LANDING_PAGE_FUNNEL_SQL, False),
     ("cohort_retention_by_channel", reports.cohort_retention_by_channel, cohorts_sql.COHORT_RETENTION_BY_CHANNEL_SQL, True),
 ]
