@@ -267,3 +267,61 @@ def checkout_abandonment_by_device(raw: DataFrame) -> DataFrame:
         )
         .withColumn("abandonment_rate", ratio("abandoned_sessions", "checkout_sessions", 4))
     )
+
+
+def cart_to_purchase_latency(raw: DataFrame) -> DataFrame:
+    """Per session device: how long carts take to turn into purchases.
+
+    For each session (non-NULL key) with an add_to_cart event, the latency is the
+    time from its first add_to_cart to its first purchase at or after that moment;
+    sessions without such a purchase have none.  Per device (the session's most
+    frequent device category): cart_sessions, converted_sessions, and the mean,
+    lower median (rank ceil(n/2)) and maximum latency in minutes over converted
+    sessions.  The purchase lookup is an equi-join of purchase times with one row
+    per carting session, and the median is the radix selection of
+    :func:`shopsight.operators.quantiles.kth_smallest`, so no session or device is
+    gathered in one task.
+    """
+    from shopsight.operators.quantiles import kth_smallest
+    from shopsight.runtime import checkpoint_dir
+    from shopsight.sources.events import session_id, session_key
+
+    events = raw.select(
+        session_key("user_pseudo_id", session_id()).alias(KEY),
+        F.col("device.category").alias("device_category"),
+        "event_name",
+        "event_timestamp",
+    ).where(F.col(KEY).isNotNull())
+    carts = (
+        events.where(F.col("event_name") == F.lit("add_to_cart"))
+        .groupBy(KEY)
+        .agg(F.min("event_timestamp").alias("_cart"))
+    )
+    buys = events.where(F.col("event_name") == F.lit("purchase")).select(KEY, F.col("event_timestamp").alias("_buy")).distinct()
+    latency = (
+        carts.join(buys, KEY)
+        .where(F.col("_buy") >= F.col("_cart"))
+        .groupBy(KEY)
+        .agg((F.min("_buy") - F.first("_cart")).alias("_us"))
+    )
+    checkpoint_dir(raw.sparkSession)
+    per_session = (
+        carts.join(_session_device(events), KEY).join(latency, KEY, "left").select("device_category", "_us").checkpoint()
+    )
+    minutes = F.lit(60_000_000.0)
+    summary = per_session.groupBy("device_category").agg(
+        F.count(F.lit(1)).alias("cart_sessions"),
+        F.count("_us").alias("converted_sessions"),
+        (F.avg("_us") / minutes).alias("avg_minutes"),
+        (F.max("_us") / minutes).alias("max_minutes"),
+    )
+    median = kth_smallest(per_session, ["device_category"], "_us", F.ceil(F.col("_n") / F.lit(2)), out="_median_us")
+    joined = summary.join(median, summary["device_category"].eqNullSafe(median["device_category"]), "left")
+    return joined.select(
+        summary["device_category"],
+        "cart_sessions",
+        "converted_sessions",
+        "avg_minutes",
+        (F.col("_median_us") / minutes).alias("median_minutes"),
+        "max_minutes",
+    )

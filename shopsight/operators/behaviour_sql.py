@@ -138,3 +138,26 @@ SELECT sd.device_category, date_trunc('week', CAST(make_timestamp(first_us) AS D
   round(SUM(1 - purchased) / COUNT(*), 4) abandonment_rate
 FROM s JOIN sd USING (unique_session_id) GROUP BY 1, 2"""
 )
+
+CART_TO_PURCHASE_LATENCY_SQL = (
+    "WITH "
+    + _KEYED_WITH_RAW
+    + _SESSION_DEVICE_CTE
+    + """,
+c AS (SELECT unique_session_id, MIN(ts_us) cart_us FROM events
+      WHERE unique_session_id IS NOT NULL AND event_name = 'add_to_cart' GROUP BY 1),
+p AS (SELECT c.unique_session_id, MIN(e.ts_us) - c.cart_us lat FROM c
+      JOIN events e ON e.unique_session_id = c.unique_session_id AND e.event_name = 'purchase' AND e.ts_us >= c.cart_us
+      GROUP BY c.unique_session_id, c.cart_us),
+j AS (SELECT sd.device_category, p.lat FROM c JOIN sd USING (unique_session_id) LEFT JOIN p USING (unique_session_id)),
+r AS (SELECT device_category, lat,
+        row_number() OVER (PARTITION BY device_category ORDER BY lat) rk,
+        COUNT(lat) OVER (PARTITION BY device_category) n
+      FROM j WHERE lat IS NOT NULL)
+SELECT j.device_category, CAST(COUNT(*) AS BIGINT) cart_sessions, CAST(COUNT(j.lat) AS BIGINT) converted_sessions,
+  AVG(j.lat) / 60000000.0 avg_minutes,
+  (SELECT MAX(lat) FROM r WHERE r.device_category IS NOT DISTINCT FROM j.device_category
+     AND rk = CAST(ceil(n / 2.0) AS BIGINT)) / 60000000.0 median_minutes,
+  MAX(j.lat) / 60000000.0 max_minutes
+FROM j GROUP BY 1"""
+)

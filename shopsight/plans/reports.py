@@ -240,6 +240,11 @@ def checkout_abandonment_by_device(spark: SparkSession, data_dir: str) -> DataFr
     return behaviour.checkout_abandonment_by_device(_raw(spark, data_dir))
 
 
+def cart_to_purchase_latency(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Minutes from a session's first add-to-cart to its purchase, summarised per device."""
+    return behaviour.cart_to_purchase_latency(_raw(spark, data_dir))
+
+
 def revenue_by_country(spark: SparkSession, data_dir: str) -> DataFrame:
     """Users, transactions and revenue per country."""
     return transactions.revenue_by_country(_raw(spark, data_dir))

@@ -1,4 +1,4 @@
-"""Hand-made cases for item-category revenue and checkout abandonment.
+"""Hand-made cases for item-category revenue, checkout abandonment and cart-to-purchase latency.
 
 All rows here are made up for the test: re-sent purchases with other items,
 purchases without a transaction id, NULL categories, prices and quantities, empty
@@ -11,7 +11,7 @@ from __future__ import annotations
 import datetime as dt
 
 from shopsight.functions.schema import RAW_EVENTS
-from shopsight.operators.behaviour import checkout_abandonment_by_device
+from shopsight.operators.behaviour import cart_to_purchase_latency, checkout_abandonment_by_device
 from shopsight.operators.transactions import item_category_revenue
 
 EPOCH = dt.datetime(1970, 1, 1)
@@ -101,3 +101,35 @@ def test_checkout_abandonment_by_session_device_and_week(spark):
         ("mobile", D(2024, 1, 8), 2, 1, 0.5),
         (None, D(2024, 1, 8), 1, 0, 0.0),
     ]
+
+
+def test_cart_to_purchase_latency_uses_first_cart_and_next_purchase(spark):
+    spark.conf.set("spark.sql.session.timeZone", "UTC")
+    rows = [
+        # a purchase before the first cart does not count; the next one after it does
+        ("a", 1, "2024-01-08 09:00", "purchase", "desktop", "t0", []),
+        ("a", 1, "2024-01-08 09:10", "add_to_cart", "desktop", None, []),
+        ("a", 1, "2024-01-08 09:15", "add_to_cart", "desktop", None, []),
+        ("a", 1, "2024-01-08 09:40", "purchase", "desktop", "t1", []),
+        ("a", 1, "2024-01-08 10:40", "purchase", "desktop", "t2", []),
+        # crosses midnight: 20 minutes
+        ("b", 1, "2024-01-08 23:50", "add_to_cart", "desktop", None, []),
+        ("b", 1, "2024-01-09 00:10", "purchase", "desktop", "t3", []),
+        # cart without purchase
+        ("c", 1, "2024-01-09 10:00", "add_to_cart", "desktop", None, []),
+        # purchase in another session of the same user does not count
+        ("d", 1, "2024-01-09 11:00", "add_to_cart", "mobile", None, []),
+        ("d", 2, "2024-01-09 11:05", "purchase", "mobile", "t4", []),
+        # no session id: not a session
+        ("e", None, "2024-01-09 12:00", "add_to_cart", "mobile", None, []),
+        ("e", None, "2024-01-09 12:01", "purchase", "mobile", "t5", []),
+        # cart and purchase in the same minute: zero latency
+        ("f", 1, "2024-01-09 13:00", "add_to_cart", "tablet", None, []),
+        ("f", 1, "2024-01-09 13:00", "purchase", "tablet", "t6", []),
+    ]
+    got = sorted(tuple(r) for r in cart_to_purchase_latency(_raw(spark, rows)).collect())
+    assert got == [
+        ("desktop", 3, 2, 25.0, 20.0, 30.0),
+        ("mobile", 1, 0, None, None, None),
+        ("tablet", 1, 1, 0.0, 0.0, 0.0),
+    ]
