@@ -245,6 +245,11 @@ def cart_to_purchase_latency(spark: SparkSession, data_dir: str) -> DataFrame:
     return behaviour.cart_to_purchase_latency(_raw(spark, data_dir))
 
 
+def weekly_revenue_by_traffic_medium(spark: SparkSession, data_dir: str) -> DataFrame:
+    """De-duplicated transaction revenue per week and traffic medium of the purchase."""
+    return transactions.weekly_revenue_by_traffic_medium(_raw(spark, data_dir))
+
+
 def revenue_by_country(spark: SparkSession, data_dir: str) -> DataFrame:
     """Users, transactions and revenue per country."""
     return transactions.revenue_by_country(_raw(spark, data_dir))

@@ -13,6 +13,12 @@ CASES = [
     ("refund_summary", reports.refund_summary, transactions_sql.REFUND_SUMMARY_SQL, True),
     ("top_items_by_revenue", reports.top_items_by_revenue, transactions_sql.TOP_ITEMS_SQL, True),
     ("item_category_revenue", reports.item_category_revenue, transactions_sql.ITEM_CATEGORY_REVENUE_SQL, True),
+    (
+        "weekly_revenue_by_traffic_medium",
+        reports.weekly_revenue_by_traffic_medium,
+        transactions_sql.WEEKLY_REVENUE_BY_MEDIUM_SQL,
+        True,
+    ),
     ("revenue_by_country", reports.revenue_by_country, transactions_sql.REVENUE_BY_COUNTRY_SQL, False),
     ("first_touch_channel_revenue", reports.first_touch_channel_revenue, transactions_sql.FIRST_TOUCH_CHANNEL_SQL, False),
     ("item_funnel", reports.item_funnel, behaviour_sql.ITEM_FUNNEL_SQL, False),
