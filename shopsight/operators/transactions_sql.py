@@ -112,3 +112,17 @@ WEEKLY_REVENUE_BY_MEDIUM_SQL = (
   CAST(SUM(COALESCE(revenue, 0)) AS DOUBLE) revenue, CAST(COUNT(DISTINCT user_pseudo_id) AS BIGINT) purchasers
 FROM kept GROUP BY 1, 2 ORDER BY week_start, traffic_medium NULLS LAST"""
 )
+
+REPEAT_PURCHASE_INTERVAL_SQL = (
+    "WITH "
+    + KEPT_TRANSACTIONS_CTE
+    + """,
+b AS (SELECT user_pseudo_id, ts, row_number() OVER (PARTITION BY user_pseudo_id ORDER BY ts) rn
+      FROM kept WHERE user_pseudo_id IS NOT NULL),
+f AS (SELECT user_pseudo_id, CAST(make_timestamp(MAX(CASE WHEN rn = 1 THEN ts END)) AS DATE) d1,
+        CAST(make_timestamp(MAX(CASE WHEN rn = 2 THEN ts END)) AS DATE) d2
+      FROM b GROUP BY 1)
+SELECT date_trunc('week', d1)::DATE cohort_week, CAST(COUNT(*) AS BIGINT) buyers, CAST(COUNT(d2) AS BIGINT) repeat_buyers,
+  round(COUNT(d2) / COUNT(*), 4) repeat_rate, AVG(datediff('day', d1, d2)) avg_days_to_second
+FROM f GROUP BY 1 ORDER BY 1"""
+)

@@ -250,6 +250,11 @@ def weekly_revenue_by_traffic_medium(spark: SparkSession, data_dir: str) -> Data
     return transactions.weekly_revenue_by_traffic_medium(_raw(spark, data_dir))
 
 
+def repeat_purchase_interval(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Repeat buyers and days from first to second purchase, per first-purchase week."""
+    return transactions.repeat_purchase_interval(_raw(spark, data_dir))
+
+
 def revenue_by_country(spark: SparkSession, data_dir: str) -> DataFrame:
     """Users, transactions and revenue per country."""
     return transactions.revenue_by_country(_raw(spark, data_dir))

@@ -19,6 +19,7 @@ CASES = [
         transactions_sql.WEEKLY_REVENUE_BY_MEDIUM_SQL,
         True,
     ),
+    ("repeat_purchase_interval", reports.repeat_purchase_interval, transactions_sql.REPEAT_PURCHASE_INTERVAL_SQL, True),
     ("revenue_by_country", reports.revenue_by_country, transactions_sql.REVENUE_BY_COUNTRY_SQL, False),
     ("first_touch_channel_revenue", reports.first_touch_channel_revenue, transactions_sql.FIRST_TOUCH_CHANNEL_SQL, False),
     ("item_funnel", reports.item_funnel, behaviour_sql.ITEM_FUNNEL_SQL, False),

@@ -1,4 +1,5 @@
-"""Hand-made cases for item-category revenue, checkout abandonment and cart-to-purchase latency.
+"""Hand-made cases for item-category revenue, checkout abandonment, cart-to-purchase latency
+and repeat purchases.
 
 All rows here are made up for the test: re-sent purchases with other items,
 purchases without a transaction id, NULL categories, prices and quantities, empty
@@ -12,7 +13,7 @@ import datetime as dt
 
 from shopsight.functions.schema import RAW_EVENTS
 from shopsight.operators.behaviour import cart_to_purchase_latency, checkout_abandonment_by_device
-from shopsight.operators.transactions import item_category_revenue
+from shopsight.operators.transactions import item_category_revenue, repeat_purchase_interval
 
 EPOCH = dt.datetime(1970, 1, 1)
 D = dt.date
@@ -133,3 +134,28 @@ def test_cart_to_purchase_latency_uses_first_cart_and_next_purchase(spark):
         ("mobile", 1, 0, None, None, None),
         ("tablet", 1, 1, 0.0, 0.0, 0.0),
     ]
+
+
+def test_repeat_purchase_interval_counts_distinct_kept_transactions(spark):
+    spark.conf.set("spark.sql.session.timeZone", "UTC")
+    rows = [
+        ("a", 1, "2024-01-08 10:00", "purchase", "desktop", "t1", []),
+        # re-sent first transaction: not a second purchase
+        ("a", 1, "2024-01-09 10:00", "purchase", "desktop", "t1", []),
+        ("a", 2, "2024-01-12 10:00", "purchase", "desktop", "t2", []),
+        # two purchases without a transaction id at the same moment: second after 0 days
+        ("b", 1, "2024-01-09 12:00", "purchase", "mobile", None, []),
+        ("b", 1, "2024-01-09 12:00", "purchase", "mobile", None, []),
+        ("c", 1, "2024-01-10 12:00", "purchase", "mobile", "t3", []),
+        # no user: not a buyer
+        (None, 1, "2024-01-10 13:00", "purchase", "mobile", "t4", []),
+        # across midnight: one calendar day
+        ("d", 1, "2024-01-15 23:50", "purchase", "tablet", "t5", []),
+        ("d", 1, "2024-01-16 00:10", "purchase", "tablet", "t6", []),
+        ("d", 1, "2024-01-20 00:10", "purchase", "tablet", "t7", []),
+    ]
+    got = [tuple(r) for r in repeat_purchase_interval(_raw(spark, rows)).collect()]
+    assert got == [
+        (D(2024, 1, 8), 3, 2, 0.6667, 2.0),
+        (D(2024, 1, 15), 1, 1, 1.0, 1.0),
+    ]
