@@ -108,7 +108,7 @@ FROM e GROUP BY 1, 2 ORDER BY week_start, item_category NULLS LAST"""
 WEEKLY_REVENUE_BY_MEDIUM_SQL = (
     "WITH "
     + KEPT_TRANSACTIONS_CTE
-    + """SELECT date_trunc('week', event_date)::DATE week_start, med traffic_medium, CAST(COUNT(*) AS BIGINT) transactions,
+    + """SELECT date_trunc('week', event_date)::DATE week_start, lower(trim(med)) traffic_medium, CAST(COUNT(*) AS BIGINT) transactions,
   CAST(SUM(COALESCE(revenue, 0)) AS DOUBLE) revenue, CAST(COUNT(DISTINCT user_pseudo_id) AS BIGINT) purchasers
 FROM kept GROUP BY 1, 2 ORDER BY week_start, traffic_medium NULLS LAST"""
 )
