@@ -126,3 +126,23 @@ SELECT date_trunc('week', d1)::DATE cohort_week, CAST(COUNT(*) AS BIGINT) buyers
   round(COUNT(d2) / COUNT(*), 4) repeat_rate, AVG(datediff('day', d1, d2)) avg_days_to_second
 FROM f GROUP BY 1 ORDER BY 1"""
 )
+
+REFUND_RATE_BY_ITEM_CATEGORY_SQL = (
+    "WITH "
+    + KEPT_TRANSACTIONS_CTE
+    + """,
+r AS (SELECT DISTINCT * FROM web_events WHERE event_name = 'refund' AND ecommerce.refund_value IS NOT NULL),
+rk AS (SELECT row_number() OVER () rid, date_trunc('month', CAST(make_timestamp(event_timestamp) AS DATE))::DATE m, items
+       FROM r),
+ri AS (SELECT rid, m, UNNEST(items) it FROM rk),
+ki AS (SELECT date_trunc('month', event_date)::DATE m, UNNEST(items) it FROM kept),
+u AS (
+  SELECT m, it.item_category c, COALESCE(it.price, 0) * COALESCE(it.quantity, 0) b, 0.0 f, NULL::BIGINT rid FROM ki
+  UNION ALL
+  SELECT m, it.item_category, 0.0, COALESCE(it.price, 0) * COALESCE(it.quantity, 0), rid FROM ri
+)
+SELECT m AS "month", c AS item_category, CAST(SUM(b) AS DOUBLE) purchased_revenue, CAST(SUM(f) AS DOUBLE) refunded_value,
+  CAST(COUNT(DISTINCT rid) AS BIGINT) refunds,
+  CASE WHEN SUM(b) = 0 THEN NULL ELSE round(SUM(f) / SUM(b), 4) END refund_rate
+FROM u GROUP BY 1, 2 ORDER BY 1, 2 NULLS LAST"""
+)

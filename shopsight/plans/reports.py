@@ -255,6 +255,11 @@ def repeat_purchase_interval(spark: SparkSession, data_dir: str) -> DataFrame:
     return transactions.repeat_purchase_interval(_raw(spark, data_dir))
 
 
+def refund_rate_by_item_category(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Refunded item value against purchased item revenue per item category and month."""
+    return transactions.refund_rate_by_item_category(_raw(spark, data_dir))
+
+
 def revenue_by_country(spark: SparkSession, data_dir: str) -> DataFrame:
     """Users, transactions and revenue per country."""
     return transactions.revenue_by_country(_raw(spark, data_dir))

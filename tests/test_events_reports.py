@@ -20,6 +20,12 @@ CASES = [
         True,
     ),
     ("repeat_purchase_interval", reports.repeat_purchase_interval, transactions_sql.REPEAT_PURCHASE_INTERVAL_SQL, True),
+    (
+        "refund_rate_by_item_category",
+        reports.refund_rate_by_item_category,
+        transactions_sql.REFUND_RATE_BY_ITEM_CATEGORY_SQL,
+        True,
+    ),
     ("revenue_by_country", reports.revenue_by_country, transactions_sql.REVENUE_BY_COUNTRY_SQL, False),
     ("first_touch_channel_revenue", reports.first_touch_channel_revenue, transactions_sql.FIRST_TOUCH_CHANNEL_SQL, False),
     ("item_funnel", reports.item_funnel, behaviour_sql.ITEM_FUNNEL_SQL, False),

@@ -1,5 +1,5 @@
 """Hand-made cases for item-category revenue, checkout abandonment, cart-to-purchase latency
-and repeat purchases.
+repeat purchases and item refunds.
 
 All rows here are made up for the test: re-sent purchases with other items,
 purchases without a transaction id, NULL categories, prices and quantities, empty
@@ -13,7 +13,11 @@ import datetime as dt
 
 from shopsight.functions.schema import RAW_EVENTS
 from shopsight.operators.behaviour import cart_to_purchase_latency, checkout_abandonment_by_device
-from shopsight.operators.transactions import item_category_revenue, repeat_purchase_interval
+from shopsight.operators.transactions import (
+    item_category_revenue,
+    refund_rate_by_item_category,
+    repeat_purchase_interval,
+)
 
 EPOCH = dt.datetime(1970, 1, 1)
 D = dt.date
@@ -28,9 +32,15 @@ def _item(item_id, category, price, quantity):
 
 
 def _raw(spark, rows):
-    """rows: (user, session id, time, event, device, transaction id, items)."""
+    """rows: (user, session id, time, event, device, transaction id, items[, refund value])."""
     data = []
-    for user, sid, when, name, device, tid, items in rows:
+    for user, sid, when, name, device, tid, items, *rest in rows:
+        if name == "purchase":
+            ecommerce = {"transaction_id": tid, "purchase_revenue": 1.0}
+        elif name == "refund":
+            ecommerce = {"transaction_id": tid, "refund_value": rest[0] if rest else 1.0}
+        else:
+            ecommerce = None
         data.append(
             {
                 "event_date": when[:10].replace("-", ""),
@@ -40,7 +50,7 @@ def _raw(spark, rows):
                 "user_pseudo_id": user,
                 "device": {"category": device},
                 "traffic_source": {"source": "google", "medium": "organic"},
-                "ecommerce": {"transaction_id": tid, "purchase_revenue": 1.0} if name == "purchase" else None,
+                "ecommerce": ecommerce,
                 "items": items,
             }
         )
@@ -159,3 +169,28 @@ def test_repeat_purchase_interval_counts_distinct_kept_transactions(spark):
         (D(2024, 1, 8), 3, 2, 0.6667, 2.0),
         (D(2024, 1, 15), 1, 1, 1.0, 1.0),
     ]
+
+
+def test_refund_rate_by_item_category_per_month(spark):
+    spark.conf.set("spark.sql.session.timeZone", "UTC")
+    bags, hats = _item("A", "Bags", 10.0, 2), _item("B", "Hats", 5.0, 1)
+    rows = [
+        ("u", 1, "2024-01-08 10:00", "purchase", "desktop", "t1", [bags, hats]),
+        # re-sent purchase: counted once
+        ("u", 1, "2024-01-08 10:01", "purchase", "desktop", "t1", [bags, hats]),
+        ("u", 2, "2024-01-30 10:00", "purchase", "desktop", "t2", [_item("C", "Bags", 4.0, 1)]),
+        ("u", 3, "2024-01-31 10:00", "refund", "desktop", "t1", [_item("A", "Bags", 10.0, 1)], 10.0),
+        # exactly repeated refund row: counted once
+        ("u", 3, "2024-01-31 10:00", "refund", "desktop", "t1", [_item("A", "Bags", 10.0, 1)], 10.0),
+        # refunded in a month without purchases of the category; NULL category of its own
+        ("u", 4, "2024-02-02 10:00", "refund", "desktop", "t1", [hats, _item("D", None, 2.0, 1)], 7.0),
+        # refund without a value: not a refund
+        ("u", 4, "2024-02-03 10:00", "refund", "desktop", "t2", [_item("C", "Bags", 4.0, 1)], None),
+    ]
+    got = [tuple(r) for r in refund_rate_by_item_category(_raw(spark, rows)).collect()]
+    assert got == [
+        (D(2024, 1, 1), "Bags", 24.0, 10.0, 1, 0.4167),
+        (D(2024, 1, 1), "Hats", 5.0, 0.0, 0, 0.0),
+        (D(2024, 2, 1), "Hats", 0.0, 5.0, 1, None),
+        (D(2024, 2, 1), None, 0.0, 2.0, 1, None),
+    ]
