@@ -325,3 +325,37 @@ def cart_to_purchase_latency(raw: DataFrame) -> DataFrame:
         (F.col("_median_us") / minutes).alias("median_minutes"),
         "max_minutes",
     )
+
+
+def device_switch_sessions(raw: DataFrame) -> DataFrame:
+    """Per week of the session's first event: sessions and those spanning several devices.
+
+    A session is a non-NULL session key; it switches device when its events carry
+    at least two distinct non-NULL device categories.  switch_rate is the share of
+    such sessions (4 decimals).  The log is reduced per (session, device), then per
+    session, so a session's events are never gathered in one place.
+    """
+    from shopsight.sources.events import session_id, session_key
+
+    per_device = (
+        raw.select(
+            session_key("user_pseudo_id", session_id()).alias(KEY),
+            F.col("device.category").alias("device_category"),
+            "event_timestamp",
+        )
+        .where(F.col(KEY).isNotNull())
+        .groupBy(KEY, "device_category")
+        .agg(F.min("event_timestamp").alias("_first"))
+    )
+    per_session = per_device.groupBy(KEY).agg(
+        F.min("_first").alias("_first"), F.count("device_category").alias("_devices")
+    )
+    return (
+        per_session.groupBy(monday(micros_to_date("_first")).alias("week_start"))
+        .agg(
+            F.count(F.lit(1)).alias("sessions"),
+            F.sum((F.col("_devices") >= 2).cast("long")).alias("multi_device_sessions"),
+        )
+        .withColumn("switch_rate", ratio("multi_device_sessions", "sessions", 4))
+        .orderBy("week_start")
+    )

@@ -161,3 +161,15 @@ SELECT j.device_category, CAST(COUNT(*) AS BIGINT) cart_sessions, CAST(COUNT(j.l
   MAX(j.lat) / 60000000.0 max_minutes
 FROM j GROUP BY 1"""
 )
+
+DEVICE_SWITCH_SQL = (
+    "WITH "
+    + _KEYED_WITH_RAW
+    + """,
+s AS (SELECT unique_session_id, MIN(ts_us) first_us, COUNT(DISTINCT device_category) devices
+      FROM events WHERE unique_session_id IS NOT NULL GROUP BY 1)
+SELECT date_trunc('week', CAST(make_timestamp(first_us) AS DATE))::DATE week_start, CAST(COUNT(*) AS BIGINT) sessions,
+  CAST(SUM(CASE WHEN devices >= 2 THEN 1 ELSE 0 END) AS BIGINT) multi_device_sessions,
+  round(SUM(CASE WHEN devices >= 2 THEN 1 ELSE 0 END) / COUNT(*), 4) switch_rate
+FROM s GROUP BY 1 ORDER BY 1"""
+)

@@ -260,6 +260,11 @@ def refund_rate_by_item_category(spark: SparkSession, data_dir: str) -> DataFram
     return transactions.refund_rate_by_item_category(_raw(spark, data_dir))
 
 
+def device_switch_sessions(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Weekly share of sessions whose events span more than one device category."""
+    return behaviour.device_switch_sessions(_raw(spark, data_dir))
+
+
 def revenue_by_country(spark: SparkSession, data_dir: str) -> DataFrame:
     """Users, transactions and revenue per country."""
     return transactions.revenue_by_country(_raw(spark, data_dir))
