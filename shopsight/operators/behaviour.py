@@ -359,3 +359,50 @@ def device_switch_sessions(raw: DataFrame) -> DataFrame:
         .withColumn("switch_rate", ratio("multi_device_sessions", "sessions", 4))
         .orderBy("week_start")
     )
+
+
+def search_to_purchase_rate(raw: DataFrame) -> DataFrame:
+    """Per week of the session's first event: purchase rate of sessions that search and of those that don't.
+
+    A session is a non-NULL session key; it searches when it has a
+    view_search_results event and converts when it has a purchase event.  Rates
+    have 4 decimals and are NULL for an empty side.  One partial aggregate per
+    session and one per week.
+    """
+    from shopsight.sources.events import session_id, session_key
+
+    per_session = (
+        raw.select(
+            session_key("user_pseudo_id", session_id()).alias(KEY),
+            "event_name",
+            "event_timestamp",
+        )
+        .where(F.col(KEY).isNotNull())
+        .groupBy(KEY)
+        .agg(
+            F.min("event_timestamp").alias("_first"),
+            F.max((F.col("event_name") == F.lit("view_search_results")).cast("int")).alias("_search"),
+            F.max((F.col("event_name") == F.lit("purchase")).cast("int")).alias("_buy"),
+        )
+    )
+    searched = F.col("_search") == 1
+    bought = F.col("_buy") == 1
+    return (
+        per_session.groupBy(monday(micros_to_date("_first")).alias("week_start"))
+        .agg(
+            F.sum(searched.cast("long")).alias("search_sessions"),
+            F.sum((searched & bought).cast("long")).alias("search_purchases"),
+            F.sum((~searched).cast("long")).alias("other_sessions"),
+            F.sum((~searched & bought).cast("long")).alias("other_purchases"),
+        )
+        .select(
+            "week_start",
+            "search_sessions",
+            "search_purchases",
+            ratio("search_purchases", "search_sessions", 4).alias("search_purchase_rate"),
+            "other_sessions",
+            "other_purchases",
+            ratio("other_purchases", "other_sessions", 4).alias("other_purchase_rate"),
+        )
+        .orderBy("week_start")
+    )

@@ -173,3 +173,21 @@ SELECT date_trunc('week', CAST(make_timestamp(first_us) AS DATE))::DATE week_sta
   round(SUM(CASE WHEN devices >= 2 THEN 1 ELSE 0 END) / COUNT(*), 4) switch_rate
 FROM s GROUP BY 1 ORDER BY 1"""
 )
+
+SEARCH_TO_PURCHASE_SQL = (
+    "WITH "
+    + _KEYED_WITH_RAW
+    + """,
+s AS (SELECT unique_session_id, MIN(ts_us) first_us,
+        MAX(CASE WHEN event_name = 'view_search_results' THEN 1 ELSE 0 END) srch,
+        MAX(CASE WHEN event_name = 'purchase' THEN 1 ELSE 0 END) buy
+      FROM events WHERE unique_session_id IS NOT NULL GROUP BY 1),
+w AS (SELECT date_trunc('week', CAST(make_timestamp(first_us) AS DATE))::DATE week_start,
+        SUM(srch) ss, SUM(srch * buy) sp, SUM(1 - srch) os, SUM((1 - srch) * buy) op
+      FROM s GROUP BY 1)
+SELECT week_start, CAST(ss AS BIGINT) search_sessions, CAST(sp AS BIGINT) search_purchases,
+  CASE WHEN ss = 0 THEN NULL ELSE round(sp / ss, 4) END search_purchase_rate,
+  CAST(os AS BIGINT) other_sessions, CAST(op AS BIGINT) other_purchases,
+  CASE WHEN os = 0 THEN NULL ELSE round(op / os, 4) END other_purchase_rate
+FROM w ORDER BY 1"""
+)

@@ -265,6 +265,11 @@ def device_switch_sessions(spark: SparkSession, data_dir: str) -> DataFrame:
     return behaviour.device_switch_sessions(_raw(spark, data_dir))
 
 
+def search_to_purchase_rate(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Weekly purchase rate of sessions that use site search against those that don't."""
+    return behaviour.search_to_purchase_rate(_raw(spark, data_dir))
+
+
 def revenue_by_country(spark: SparkSession, data_dir: str) -> DataFrame:
     """Users, transactions and revenue per country."""
     return transactions.revenue_by_country(_raw(spark, data_dir))
