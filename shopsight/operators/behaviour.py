@@ -406,3 +406,50 @@ def search_to_purchase_rate(raw: DataFrame) -> DataFrame:
         )
         .orderBy("week_start")
     )
+
+
+def promotion_click_through(raw: DataFrame) -> DataFrame:
+    """Per week of the session's first event: promotion views, clicks and purchases after a click.
+
+    A session is a non-NULL session key.  promo_view_sessions have a
+    view_promotion event; promo_click_sessions are those among them with a
+    select_promotion event; purchase_after_click_sessions are click sessions with
+    a purchase at or after their first select_promotion.  That holds exactly when
+    the latest purchase is at or after the first click, so one partial aggregate
+    per session decides it.  Rates have 4 decimals, NULL on an empty base.
+    """
+    from shopsight.sources.events import session_id, session_key
+
+    name = F.col("event_name")
+    ts = F.col("event_timestamp")
+    per_session = (
+        raw.select(session_key("user_pseudo_id", session_id()).alias(KEY), "event_name", "event_timestamp")
+        .where(F.col(KEY).isNotNull())
+        .groupBy(KEY)
+        .agg(
+            F.min("event_timestamp").alias("_first"),
+            F.max((name == F.lit("view_promotion")).cast("int")).alias("_view"),
+            F.min(F.when(name == F.lit("select_promotion"), ts)).alias("_click"),
+            F.max(F.when(name == F.lit("purchase"), ts)).alias("_last_buy"),
+        )
+    )
+    viewed = F.col("_view") == 1
+    clicked = viewed & F.col("_click").isNotNull()
+    converted = clicked & (F.col("_last_buy") >= F.col("_click"))
+    return (
+        per_session.groupBy(monday(micros_to_date("_first")).alias("week_start"))
+        .agg(
+            F.sum(viewed.cast("long")).alias("promo_view_sessions"),
+            F.sum(clicked.cast("long")).alias("promo_click_sessions"),
+            F.sum(F.coalesce(converted, F.lit(False)).cast("long")).alias("purchase_after_click_sessions"),
+        )
+        .select(
+            "week_start",
+            "promo_view_sessions",
+            "promo_click_sessions",
+            ratio("promo_click_sessions", "promo_view_sessions", 4).alias("click_through_rate"),
+            "purchase_after_click_sessions",
+            ratio("purchase_after_click_sessions", "promo_click_sessions", 4).alias("purchase_after_click_rate"),
+        )
+        .orderBy("week_start")
+    )

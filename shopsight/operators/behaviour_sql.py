@@ -191,3 +191,23 @@ SELECT week_start, CAST(ss AS BIGINT) search_sessions, CAST(sp AS BIGINT) search
   CASE WHEN os = 0 THEN NULL ELSE round(op / os, 4) END other_purchase_rate
 FROM w ORDER BY 1"""
 )
+
+PROMOTION_CLICK_THROUGH_SQL = (
+    "WITH "
+    + _KEYED_WITH_RAW
+    + """,
+k AS (SELECT unique_session_id u, event_name e, ts_us t FROM events WHERE unique_session_id IS NOT NULL),
+s AS (SELECT u, MIN(t) first_us, MAX(CASE WHEN e = 'view_promotion' THEN 1 ELSE 0 END) v,
+        MIN(CASE WHEN e = 'select_promotion' THEN t END) c FROM k GROUP BY u),
+f AS (SELECT s.u, s.first_us, s.v, s.c,
+        CASE WHEN s.v = 1 AND s.c IS NOT NULL AND EXISTS (
+          SELECT 1 FROM k WHERE k.u = s.u AND k.e = 'purchase' AND k.t >= s.c) THEN 1 ELSE 0 END p
+      FROM s),
+w AS (SELECT date_trunc('week', CAST(make_timestamp(first_us) AS DATE))::DATE week_start, SUM(v) vs,
+        SUM(CASE WHEN v = 1 AND c IS NOT NULL THEN 1 ELSE 0 END) cs, SUM(p) ps FROM f GROUP BY 1)
+SELECT week_start, CAST(vs AS BIGINT) promo_view_sessions, CAST(cs AS BIGINT) promo_click_sessions,
+  CASE WHEN vs = 0 THEN NULL ELSE round(cs / vs, 4) END click_through_rate,
+  CAST(ps AS BIGINT) purchase_after_click_sessions,
+  CASE WHEN cs = 0 THEN NULL ELSE round(ps / cs, 4) END purchase_after_click_rate
+FROM w ORDER BY 1"""
+)

@@ -270,6 +270,11 @@ def search_to_purchase_rate(spark: SparkSession, data_dir: str) -> DataFrame:
     return behaviour.search_to_purchase_rate(_raw(spark, data_dir))
 
 
+def promotion_click_through(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Weekly promotion views, clicks and purchases that follow a click in the same session."""
+    return behaviour.promotion_click_through(_raw(spark, data_dir))
+
+
 def revenue_by_country(spark: SparkSession, data_dir: str) -> DataFrame:
     """Users, transactions and revenue per country."""
     return transactions.revenue_by_country(_raw(spark, data_dir))

@@ -1,5 +1,5 @@
 """Hand-made cases for item-category revenue, checkout abandonment, cart-to-purchase latency
-repeat purchases and item refunds.
+repeat purchases, item refunds and promotion click-through.
 
 All rows here are made up for the test: re-sent purchases with other items,
 purchases without a transaction id, NULL categories, prices and quantities, empty
@@ -12,7 +12,11 @@ from __future__ import annotations
 import datetime as dt
 
 from shopsight.functions.schema import RAW_EVENTS
-from shopsight.operators.behaviour import cart_to_purchase_latency, checkout_abandonment_by_device
+from shopsight.operators.behaviour import (
+    cart_to_purchase_latency,
+    checkout_abandonment_by_device,
+    promotion_click_through,
+)
 from shopsight.operators.transactions import (
     item_category_revenue,
     refund_rate_by_item_category,
@@ -194,3 +198,28 @@ def test_refund_rate_by_item_category_per_month(spark):
         (D(2024, 2, 1), "Hats", 0.0, 5.0, 1, None),
         (D(2024, 2, 1), None, 0.0, 2.0, 1, None),
     ]
+
+
+def test_promotion_click_through_needs_a_view_and_a_later_purchase(spark):
+    spark.conf.set("spark.sql.session.timeZone", "UTC")
+    rows = [
+        ("a", 1, "2024-01-08 10:00", "view_promotion", "desktop", None, []),
+        ("a", 1, "2024-01-08 10:01", "select_promotion", "desktop", None, []),
+        ("a", 1, "2024-01-08 10:05", "purchase", "desktop", "t1", []),
+        # purchase only before the click: not a purchase after it
+        ("b", 1, "2024-01-09 09:00", "view_promotion", "mobile", None, []),
+        ("b", 1, "2024-01-09 09:01", "purchase", "mobile", "t2", []),
+        ("b", 1, "2024-01-09 09:10", "select_promotion", "mobile", None, []),
+        # a click without a promotion view is not counted
+        ("c", 1, "2024-01-10 09:00", "select_promotion", "mobile", None, []),
+        ("c", 1, "2024-01-10 09:05", "purchase", "mobile", "t3", []),
+        ("d", 1, "2024-01-11 09:00", "view_promotion", "tablet", None, []),
+        # no session id: not a session
+        ("e", None, "2024-01-11 10:00", "view_promotion", "tablet", None, []),
+        ("f", 1, "2024-01-15 09:00", "page_view", "tablet", None, []),
+    ]
+    got = [tuple(r) for r in promotion_click_through(_raw(spark, rows)).collect()]
+    assert got == [
+        (D(2024, 1, 8), 3, 2, 0.6667, 1, 0.5),
+        (D(2024, 1, 15), 0, 0, None, 0, None),
+    ]
