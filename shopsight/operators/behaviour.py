@@ -453,3 +453,51 @@ def promotion_click_through(raw: DataFrame) -> DataFrame:
         )
         .orderBy("week_start")
     )
+
+
+def item_category_funnel_weekly(raw: DataFrame) -> DataFrame:
+    """Per week and item category: sessions that view, add to cart and buy an item of the category.
+
+    A session is a non-NULL session key.  A (session, category) pair counts at a
+    stage when one of the session's events of that name lists an item of the
+    category; its week is the Monday on or before the UTC date of the pair's
+    earliest such event.  NULL categories are a group of their own.  Rates have
+    4 decimals and are NULL on an empty base.  Items are folded to distinct
+    categories per event before the (session, category) partial aggregate.
+    """
+    from shopsight.sources.events import session_id, session_key
+
+    names = ("view_item", "add_to_cart", "purchase")
+    pairs = (
+        raw.where(F.col("event_name").isin(*names))
+        .select(
+            session_key("user_pseudo_id", session_id()).alias(KEY),
+            "event_name",
+            "event_timestamp",
+            F.explode(F.array_distinct(F.transform("items", lambda x: x["item_category"]))).alias("item_category"),
+        )
+        .where(F.col(KEY).isNotNull())
+        .groupBy(KEY, "item_category")
+        .agg(
+            F.min("event_timestamp").alias("_first"),
+            *[F.max((F.col("event_name") == F.lit(n)).cast("long")).alias(n) for n in names],
+        )
+    )
+    return (
+        pairs.groupBy(monday(micros_to_date("_first")).alias("week_start"), "item_category")
+        .agg(
+            F.sum("view_item").alias("viewed_sessions"),
+            F.sum("add_to_cart").alias("carted_sessions"),
+            F.sum("purchase").alias("purchased_sessions"),
+        )
+        .select(
+            "week_start",
+            "item_category",
+            "viewed_sessions",
+            "carted_sessions",
+            "purchased_sessions",
+            ratio("carted_sessions", "viewed_sessions", 4).alias("view_to_cart_rate"),
+            ratio("purchased_sessions", "carted_sessions", 4).alias("cart_to_purchase_rate"),
+        )
+        .orderBy("week_start", F.asc_nulls_last("item_category"))
+    )

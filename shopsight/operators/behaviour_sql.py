@@ -211,3 +211,23 @@ SELECT week_start, CAST(vs AS BIGINT) promo_view_sessions, CAST(cs AS BIGINT) pr
   CASE WHEN cs = 0 THEN NULL ELSE round(ps / cs, 4) END purchase_after_click_rate
 FROM w ORDER BY 1"""
 )
+
+ITEM_CATEGORY_FUNNEL_SQL = (
+    "WITH "
+    + _KEYED_WITH_RAW
+    + """,
+e AS (SELECT unique_session_id u, event_name n, ts_us t, UNNEST(items) it FROM events
+      WHERE unique_session_id IS NOT NULL AND event_name IN ('view_item', 'add_to_cart', 'purchase')),
+s AS (SELECT u, it.item_category c, MIN(t) t0,
+        MAX(CASE WHEN n = 'view_item' THEN 1 ELSE 0 END) v,
+        MAX(CASE WHEN n = 'add_to_cart' THEN 1 ELSE 0 END) a,
+        MAX(CASE WHEN n = 'purchase' THEN 1 ELSE 0 END) p
+      FROM e GROUP BY u, c),
+w AS (SELECT date_trunc('week', CAST(make_timestamp(t0) AS DATE))::DATE week_start, c, SUM(v) v, SUM(a) a, SUM(p) p
+      FROM s GROUP BY 1, 2)
+SELECT week_start, c AS item_category, CAST(v AS BIGINT) viewed_sessions, CAST(a AS BIGINT) carted_sessions,
+  CAST(p AS BIGINT) purchased_sessions,
+  CASE WHEN v = 0 THEN NULL ELSE round(a / v, 4) END view_to_cart_rate,
+  CASE WHEN a = 0 THEN NULL ELSE round(p / a, 4) END cart_to_purchase_rate
+FROM w ORDER BY 1, 2 NULLS LAST"""
+)

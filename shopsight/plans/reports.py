@@ -275,6 +275,11 @@ def promotion_click_through(spark: SparkSession, data_dir: str) -> DataFrame:
     return behaviour.promotion_click_through(_raw(spark, data_dir))
 
 
+def item_category_funnel_weekly(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Weekly view, cart and purchase sessions per item category, with step rates."""
+    return behaviour.item_category_funnel_weekly(_raw(spark, data_dir))
+
+
 def revenue_by_country(spark: SparkSession, data_dir: str) -> DataFrame:
     """Users, transactions and revenue per country."""
     return transactions.revenue_by_country(_raw(spark, data_dir))
