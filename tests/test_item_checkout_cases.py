@@ -1,5 +1,5 @@
 """Hand-made cases for item-category revenue, checkout abandonment, cart-to-purchase latency
-repeat purchases, item refunds and promotion click-through.
+repeat purchases, item refunds, promotion click-through and item-category funnels.
 
 All rows here are made up for the test: re-sent purchases with other items,
 purchases without a transaction id, NULL categories, prices and quantities, empty
@@ -15,6 +15,7 @@ from shopsight.functions.schema import RAW_EVENTS
 from shopsight.operators.behaviour import (
     cart_to_purchase_latency,
     checkout_abandonment_by_device,
+    item_category_funnel_weekly,
     promotion_click_through,
 )
 from shopsight.operators.transactions import (
@@ -223,3 +224,27 @@ def test_promotion_click_through_needs_a_view_and_a_later_purchase(spark):
         (D(2024, 1, 8), 3, 2, 0.6667, 1, 0.5),
         (D(2024, 1, 15), 0, 0, None, 0, None),
     ]
+
+
+def test_item_category_funnel_weekly_counts_session_category_pairs(spark):
+    spark.conf.set("spark.sql.session.timeZone", "UTC")
+    bag_a, bag_b, hat = _item("A", "Bags", 1.0, 1), _item("B", "Bags", 1.0, 1), _item("C", "Hats", 1.0, 1)
+    rows = [
+        ("a", 1, "2024-01-08 10:00", "view_item", "desktop", None, [bag_a, bag_b]),
+        ("a", 1, "2024-01-08 10:01", "add_to_cart", "desktop", None, [bag_a]),
+        ("a", 1, "2024-01-08 10:02", "purchase", "desktop", "t1", [bag_a, hat]),
+        # Sunday cart before a Monday view: the pair's week is the Sunday's
+        ("b", 1, "2024-01-14 23:59", "add_to_cart", "mobile", None, [bag_b]),
+        ("b", 1, "2024-01-15 00:01", "view_item", "mobile", None, [bag_b]),
+        # no session id: not a session
+        ("c", None, "2024-01-09 10:00", "view_item", "mobile", None, [bag_a]),
+        ("d", 1, "2024-01-16 10:00", "view_item", "tablet", None, [_item("D", None, 1.0, 1)]),
+        # items on other events are not funnel stages
+        ("e", 1, "2024-01-16 11:00", "view_cart", "tablet", None, [hat]),
+    ]
+    got = [tuple(r) for r in item_category_funnel_weekly(_raw(spark, rows)).collect()]
+    assert got == [
+        (D(2024, 1, 8), "Bags", 2, 2, 1, 1.0, 0.5),
+        (D(2024, 1, 8), "Hats", 0, 0, 1, None, None),
+        (D(2024, 1, 15), None, 1, 0, 0, 0.0, None),
+    ]
