@@ -501,3 +501,52 @@ def item_category_funnel_weekly(raw: DataFrame) -> DataFrame:
         )
         .orderBy("week_start", F.asc_nulls_last("item_category"))
     )
+
+
+def new_user_first_week_engagement(raw: DataFrame) -> DataFrame:
+    """Per week of each user's first visit: new users, sessions and engaged seconds in days 0 to 6.
+
+    Users are non-NULL user ids; the first visit is the UTC date of their
+    earliest event.  A user's first week holds their events dated from the first
+    visit to six days later; sessions counts distinct non-NULL session keys among
+    them and engaged seconds sum the events' engagement_time_msec values.  The
+    log is first reduced to one row per (user, session key, date), so the join
+    with each user's first visit works on that smaller table.
+    """
+    from shopsight.sources.events import session_id, session_key
+
+    msec = F.aggregate(
+        F.filter("event_params", lambda p: p["key"] == "engagement_time_msec"),
+        F.lit(0).cast("long"),
+        lambda acc, p: acc + F.coalesce(p["value"]["int_value"], F.lit(0).cast("long")),
+    )
+    days = (
+        raw.where(F.col("user_pseudo_id").isNotNull())
+        .select(
+            "user_pseudo_id",
+            session_key("user_pseudo_id", session_id()).alias(KEY),
+            micros_to_date("event_timestamp").alias("event_date"),
+            msec.alias("_msec"),
+        )
+        .groupBy("user_pseudo_id", KEY, "event_date")
+        .agg(F.sum("_msec").alias("_msec"))
+    )
+    first = days.groupBy("user_pseudo_id").agg(F.min("event_date").alias("first_visit"))
+    week = (
+        days.join(first, "user_pseudo_id")
+        .where(F.datediff("event_date", "first_visit") <= 6)
+        .groupBy("user_pseudo_id", "first_visit", KEY)
+        .agg(F.sum("_msec").alias("_msec"))
+    )
+    per_user = week.groupBy("user_pseudo_id", "first_visit").agg(
+        F.count(KEY).alias("_sessions"), F.sum("_msec").alias("_msec")
+    )
+    return (
+        per_user.groupBy(monday("first_visit").alias("cohort_week"))
+        .agg(
+            F.count(F.lit(1)).alias("new_users"),
+            F.avg("_sessions").alias("avg_sessions"),
+            (F.avg("_msec") / F.lit(1000.0)).alias("avg_engaged_seconds"),
+        )
+        .orderBy("cohort_week")
+    )

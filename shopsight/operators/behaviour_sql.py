@@ -231,3 +231,20 @@ SELECT week_start, c AS item_category, CAST(v AS BIGINT) viewed_sessions, CAST(a
   CASE WHEN a = 0 THEN NULL ELSE round(p / a, 4) END cart_to_purchase_rate
 FROM w ORDER BY 1, 2 NULLS LAST"""
 )
+
+FIRST_WEEK_ENGAGEMENT_SQL = (
+    "WITH "
+    + _KEYED_WITH_RAW
+    + """,
+e AS (SELECT user_pseudo_id, unique_session_id, event_date,
+        COALESCE(list_sum(list_transform(list_filter(event_params, lambda p: p.key = 'engagement_time_msec'),
+                                         lambda p: COALESCE(p.value.int_value, 0))), 0) msec
+      FROM events WHERE user_pseudo_id IS NOT NULL),
+f AS (SELECT user_pseudo_id, MIN(event_date) first_visit FROM e GROUP BY 1),
+u AS (SELECT f.user_pseudo_id, f.first_visit, COUNT(DISTINCT e.unique_session_id) sessions, SUM(e.msec) msec
+      FROM e JOIN f USING (user_pseudo_id) WHERE datediff('day', f.first_visit, e.event_date) <= 6
+      GROUP BY 1, 2)
+SELECT date_trunc('week', first_visit)::DATE cohort_week, CAST(COUNT(*) AS BIGINT) new_users,
+  AVG(sessions) avg_sessions, AVG(msec) / 1000.0 avg_engaged_seconds
+FROM u GROUP BY 1 ORDER BY 1"""
+)

@@ -280,6 +280,11 @@ def item_category_funnel_weekly(spark: SparkSession, data_dir: str) -> DataFrame
     return behaviour.item_category_funnel_weekly(_raw(spark, data_dir))
 
 
+def new_user_first_week_engagement(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Sessions and engaged seconds of new users in their first seven days, per first-visit week."""
+    return behaviour.new_user_first_week_engagement(_raw(spark, data_dir))
+
+
 def revenue_by_country(spark: SparkSession, data_dir: str) -> DataFrame:
     """Users, transactions and revenue per country."""
     return transactions.revenue_by_country(_raw(spark, data_dir))

@@ -44,6 +44,12 @@ CASES = [
     ("search_to_purchase_rate", reports.search_to_purchase_rate, behaviour_sql.SEARCH_TO_PURCHASE_SQL, True),
     ("promotion_click_through", reports.promotion_click_through, behaviour_sql.PROMOTION_CLICK_THROUGH_SQL, True),
     ("item_category_funnel_weekly", reports.item_category_funnel_weekly, behaviour_sql.ITEM_CATEGORY_FUNNEL_SQL, True),
+    (
+        "new_user_first_week_engagement",
+        reports.new_user_first_week_engagement,
+        behaviour_sql.FIRST_WEEK_ENGAGEMENT_SQL,
+        True,
+    ),
     ("funnel_by_landing_page", reports.funnel_by_landing_page, behaviour_sql.LANDING_PAGE_FUNNEL_SQL, False),
     ("cohort_retention_by_channel", reports.cohort_retention_by_channel, cohorts_sql.COHORT_RETENTION_BY_CHANNEL_SQL, True),
 ]

@@ -1,4 +1,4 @@
-"""Hand-made cases for item-category revenue, checkout abandonment, cart-to-purchase latency
+"""Hand-made cases for item-category revenue, checkout abandonment, cart-to-purchase latency,
 repeat purchases, item refunds, promotion click-through and item-category funnels.
 
 All rows here are made up for the test: re-sent purchases with other items,
