@@ -1,5 +1,6 @@
 """Hand-made cases for item-category revenue, checkout abandonment, cart-to-purchase latency,
-repeat purchases, item refunds, promotion click-through and item-category funnels.
+repeat purchases, item refunds, promotion click-through, item-category funnels and
+new users' first week.
 
 All rows here are made up for the test: re-sent purchases with other items,
 purchases without a transaction id, NULL categories, prices and quantities, empty
@@ -16,6 +17,7 @@ from shopsight.operators.behaviour import (
     cart_to_purchase_latency,
     checkout_abandonment_by_device,
     item_category_funnel_weekly,
+    new_user_first_week_engagement,
     promotion_click_through,
 )
 from shopsight.operators.transactions import (
@@ -248,3 +250,40 @@ def test_item_category_funnel_weekly_counts_session_category_pairs(spark):
         (D(2024, 1, 8), "Hats", 0, 0, 1, None, None),
         (D(2024, 1, 15), None, 1, 0, 0, 0.0, None),
     ]
+
+
+def test_new_user_first_week_engagement_keeps_days_zero_to_six(spark):
+    spark.conf.set("spark.sql.session.timeZone", "UTC")
+
+    def event(user, sid, when, msec):
+        params = [{"key": "ga_session_id", "value": {"int_value": sid}}] if sid is not None else []
+        if msec is not None:
+            params.append({"key": "engagement_time_msec", "value": {"int_value": msec}})
+        return {
+            "event_date": when[:10].replace("-", ""),
+            "event_timestamp": _us(when),
+            "event_name": "user_engagement",
+            "event_params": params,
+            "user_pseudo_id": user,
+            "items": [],
+        }
+
+    rows = [
+        event("a", 1, "2024-01-08 10:00", 1000),
+        # no session id: engagement counts, no session
+        event("a", None, "2024-01-09 10:00", 500),
+        event("a", 2, "2024-01-14 10:00", 2000),
+        # day 7: outside the first week
+        event("a", 3, "2024-01-15 10:00", 5000),
+        # one session across midnight counts once
+        event("b", 1, "2024-01-10 23:59", 100),
+        event("b", 1, "2024-01-11 00:01", 100),
+        # no user: not a new user
+        event(None, 1, "2024-01-10 12:00", 9000),
+        event("c", 1, "2024-01-15 12:00", None),
+    ]
+    got = [tuple(r) for r in new_user_first_week_engagement(spark.createDataFrame(rows, RAW_EVENTS)).collect()]
+    assert got == [
+        (D(2024, 1, 8), 2, 1.5, 1.85),
+        (D(2024, 1, 15), 1, 1.0, 0.0),
+    ]
