@@ -5,7 +5,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from shopsight.llm import mixing, sharding
+from shopsight.llm import mixing, secrets, sharding, warc
+from shopsight.llm.stored import stored
 from shopsight.runtime import new_run_dir, table_path
 
 
@@ -13,8 +14,8 @@ def sharded_documents(spark: SparkSession, data_dir: str) -> DataFrame:
     """Write all documents as eight shuffled shards and report where each one lies."""
     docs = spark.read.parquet(table_path(data_dir, "documents")).select("doc_id", "text")
     shards = 8
-    stored = sharding.write_shuffled_shards(docs, new_run_dir(spark, "shards"), "doc_id", "text", shards)
-    return stored.select(
+    shuffled = sharding.write_shuffled_shards(docs, new_run_dir(spark, "shards"), "doc_id", "text", shards)
+    return shuffled.select(
         "doc_id",
         sharding.text_bytes(F.col("text")).alias("size"),
         F.crc32(F.coalesce(F.col("text"), F.lit("")).cast("binary")).alias("text_crc32"),
@@ -29,3 +30,37 @@ def mixed_documents(spark: SparkSession, data_dir: str) -> DataFrame:
     """The place of every document in a mix that follows the target weights of the sources."""
     docs = spark.read.parquet(table_path(data_dir, "documents")).select("doc_id", "source")
     return mixing.mixed_sources(docs, key="doc_id")
+
+
+def archived_pages(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Archive all pages, read the archive back and list its records.
+
+    The size and digest of a stored payload are taken from the payload as read.
+    """
+    path = new_run_dir(spark, "archive")
+    warc.write_archive(spark.read.parquet(table_path(data_dir, "pages")), path)
+    read = warc.read_archive(spark, path)
+    return read.select(
+        "page_id",
+        F.coalesce(F.octet_length("payload"), F.col("payload_bytes")).cast("long").alias("payload_bytes"),
+        F.coalesce(F.sha1("payload"), F.col("payload_digest")).alias("payload_digest"),
+        "record_type",
+        "refers_to",
+        "url",
+    )
+
+
+def document_secrets(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Credentials in every document: counts and places of pattern matches and random tokens."""
+    docs = spark.read.parquet(table_path(data_dir, "documents"))
+    found = secrets.found_secrets(stored(secrets.scanned(docs), "secret-scan"))
+    counts = [
+        F.size(F.filter("base", lambda s, k=k: s["kind"] == k)).cast("long").alias(f"n_{name}")
+        for k, name in enumerate(secrets.KINDS[:3])
+    ]
+    return found.select(
+        "doc_id",
+        *counts,
+        F.sha2(secrets.span_list(F.col("base")).cast("binary"), 256).alias("base_sha256"),
+        secrets.span_list(F.col("spans")).alias("spans"),
+    )
