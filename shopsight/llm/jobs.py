@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from shopsight.llm import mixing, secrets, sharding, warc
+from shopsight.llm import mixing, quality, secrets, sharding, warc
 from shopsight.llm.stored import stored
 from shopsight.runtime import new_run_dir, table_path
 
@@ -64,3 +64,25 @@ def document_secrets(spark: SparkSession, data_dir: str) -> DataFrame:
         F.sha2(secrets.span_list(F.col("base")).cast("binary"), 256).alias("base_sha256"),
         secrets.span_list(F.col("spans")).alias("spans"),
     )
+
+
+def _grades(labels: DataFrame) -> DataFrame:
+    """Grade 0 for toxic documents, 1 for other poor ones and 2 for the rest; null if unknown."""
+    grade = F.when(F.col("toxic") == 1, 0).when(F.col("quality") == 0, 1).when(
+        (F.col("toxic") == 0) & (F.col("quality") == 1), 2
+    )
+    return labels.select("doc_id", grade.alias("grade"))
+
+
+def rated(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
+    """``docs`` with ratings by a model fitted to the labelled documents."""
+    labels = _grades(spark.read.parquet(table_path(data_dir, "labels")))
+    return quality.rated_documents(docs, quality.fitted_model(docs, labels))
+
+
+def document_grades(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Expected grade of every document and whether it is worth training on."""
+    docs = spark.read.parquet(table_path(data_dir, "documents")).select("doc_id", "text")
+    return rated(spark, docs, data_dir).select(
+        "doc_id", "expected_grade", "p_best", (F.col("p_best") >= 0.5).alias("selected")
+    )
