@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from shopsight.llm import mixing, quality, secrets, sharding, warc
+from shopsight.llm import mixing, quality, secrets, sharding, shingle_join, warc
 from shopsight.llm.stored import stored
 from shopsight.runtime import new_run_dir, table_path
 
@@ -86,3 +86,8 @@ def document_grades(spark: SparkSession, data_dir: str) -> DataFrame:
     return rated(spark, docs, data_dir).select(
         "doc_id", "expected_grade", "p_best", (F.col("p_best") >= 0.5).alias("selected")
     )
+
+
+def near_duplicate_documents(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The group of near-duplicates of every document."""
+    return shingle_join.near_duplicates(spark.read.parquet(table_path(data_dir, "documents")))
