@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from shopsight.llm import mixing, quality, secrets, sharding, shingle_join, warc
+from shopsight.llm import decontaminate, mixing, quality, secrets, sharding, shingle_join, warc
 from shopsight.llm.stored import stored
 from shopsight.runtime import new_run_dir, table_path
 
@@ -91,3 +91,9 @@ def document_grades(spark: SparkSession, data_dir: str) -> DataFrame:
 def near_duplicate_documents(spark: SparkSession, data_dir: str) -> DataFrame:
     """The group of near-duplicates of every document."""
     return shingle_join.near_duplicates(spark.read.parquet(table_path(data_dir, "documents")))
+
+
+def leaked_benchmark_items(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every document that holds a benchmark item, with the item and the number of edits."""
+    docs = spark.read.parquet(table_path(data_dir, "documents"))
+    return decontaminate.contained_items(docs, spark.read.parquet(table_path(data_dir, "benchmark")))
