@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from shopsight.llm import decontaminate, mixing, quality, secrets, sharding, shingle_join, warc
+from shopsight.llm import cap_join, decontaminate, mixing, quality, secrets, sharding, shingle_join, warc
 from shopsight.llm.stored import stored
 from shopsight.runtime import new_run_dir, table_path
 
@@ -97,3 +97,8 @@ def leaked_benchmark_items(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every document that holds a benchmark item, with the item and the number of edits."""
     docs = spark.read.parquet(table_path(data_dir, "documents"))
     return decontaminate.contained_items(docs, spark.read.parquet(table_path(data_dir, "benchmark")))
+
+
+def near_duplicate_vectors(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Links and components of embeddings with equal labels and a cosine of 0.98 or more."""
+    return cap_join.linked_vectors(spark.read.parquet(table_path(data_dir, "embeddings")))
