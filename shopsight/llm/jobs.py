@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from shopsight.llm import cap_join, decontaminate, mixing, quality, secrets, sharding, shingle_join, warc
+from shopsight.llm import cap_join, decontaminate, mixing, quality, repeats, secrets, sharding, shingle_join, warc
 from shopsight.llm.stored import stored
 from shopsight.runtime import new_run_dir, table_path
 
@@ -102,3 +102,10 @@ def leaked_benchmark_items(spark: SparkSession, data_dir: str) -> DataFrame:
 def near_duplicate_vectors(spark: SparkSession, data_dir: str) -> DataFrame:
     """Links and components of embeddings with equal labels and a cosine of 0.98 or more."""
     return cap_join.linked_vectors(spark.read.parquet(table_path(data_dir, "embeddings")))
+
+
+def documents_without_repeats(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How much of every document is repeated text, and a digest of what remains."""
+    found = repeats.without_repeats(spark.read.parquet(table_path(data_dir, "documents")))
+    kept = F.when(F.col("kept").isNull(), F.col("sha256")).otherwise(F.sha2("kept", 256))
+    return found.select("doc_id", "n_bytes", "n_removed", "n_spans", kept.alias("kept_sha256"))
