@@ -21,6 +21,8 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.window import Window
 
+from shopsight.operators.joins import small_side
+
 BUCKET_BYTES = 16 << 20
 
 
@@ -70,6 +72,6 @@ def read_shards(spark: SparkSession, path: str) -> DataFrame:
     sizes = stored.groupBy("shard", "bucket").agg(F.count("*").alias("n"))
     before = Window.partitionBy("shard").orderBy("bucket").rowsBetween(Window.unboundedPreceding, -1)
     offsets = sizes.select("shard", "bucket", F.coalesce(F.sum("n").over(before), F.lit(0)).alias("offset"))
-    joined = stored.join(offsets, ["shard", "bucket"])
+    joined = stored.join(small_side(offsets), ["shard", "bucket"])
     columns = [c for c in stored.columns if c not in ("shard", "bucket", "place")]
     return joined.select(*columns, F.col("shard").cast("int"), (F.col("offset") + F.col("place")).alias("slot"))
