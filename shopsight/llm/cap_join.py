@@ -174,7 +174,8 @@ def linked_vectors(vectors: DataFrame, least_cosine: float = 0.98) -> DataFrame:
     )
     pairs = dealt.withColumn("i", F.least("own", "other")).withColumn("j", F.greatest("own", "other"))
     links = stored(
-        pairs.groupBy(*group, "i", "j").applyInArrow(
+        # Dealt out by pair of blocks: otherwise the join above leaves a whole group in one task.
+        pairs.repartition(*group, "i", "j").groupBy(*group, "i", "j").applyInArrow(
             lambda table: _compared(table, least_cosine, words), "vec_id long, n long, other long"
         ),
         "vector-links",

@@ -225,7 +225,8 @@ def _repeats(regions: DataFrame, length: int) -> DataFrame:
         columns = list(zip(*rows, strict=True)) or [()] * 3
         return pa.table({n: pa.array(c, pa.int64()) for n, c in zip(("doc_id", "low", "high"), columns, strict=True)})
 
-    return pairs.groupBy("family", "i", "j").applyInArrow(indexed, "doc_id long, low long, high long")
+    # Dealt out by pair of blocks: otherwise the join above leaves a whole family in one task.
+    return pairs.repartition("family", "i", "j").groupBy("family", "i", "j").applyInArrow(indexed, "doc_id long, low long, high long")
 
 
 def without_repeats(docs: DataFrame, length: int = 400) -> DataFrame:
