@@ -1,6 +1,6 @@
 """Sketch-based estimates for very large logs.
 
-These trade exactness for bounded memory and a single pass: HyperLogLog++ for
+These trade exactness for bounded memory and a single pass: theta sketches for
 distinct users, the Greenwald-Khanna style ``percentile_approx`` for revenue
 quantiles.  Both are mergeable aggregates, computed partially before the shuffle.
 """
@@ -10,40 +10,20 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from shopsight.operators.joins import small_side
+# Sketches hold up to 2 ** LG_USERS users exactly and estimate larger sets from a sample.
+LG_USERS = 15
 
-# Groups whose estimate is at most this many users are recounted exactly.
-EXACT_BELOW = 1_000
 
-
-def approx_daily_active_users(events: DataFrame, rsd: float = 0.01) -> DataFrame:
+def approx_daily_active_users(events: DataFrame, lg_users: int = LG_USERS) -> DataFrame:
     """Estimated distinct non-NULL users and exact event counts per UTC date and device.
 
-    HyperLogLog++ with relative standard deviation ``rsd``; groups estimated at
-    no more than ``EXACT_BELOW`` users are recounted exactly (they are small by
-    construction, so the recount is cheap), which makes small groups exact.
+    One pass with a theta sketch per group, which is exact until it is full and then has
+    a relative error of about ``2 ** (-lg_users / 2)``.
     """
-    keys = ["event_date", "device_category"]
-    est = events.groupBy(*keys).agg(
-        F.approx_count_distinct("user_pseudo_id", rsd).alias("_est"), F.count(F.lit(1)).alias("events")
-    )
-    small = est.where(F.col("_est") <= EXACT_BELOW).select(
-        *[F.col(k).alias(f"_s_{k}") for k in keys]
-    )
-    smalls = small_side(small)
-    cond = [events[k].eqNullSafe(smalls[f"_s_{k}"]) for k in keys]
-    exact = (
-        events.join(smalls, cond, "left_semi")
-        .where(F.col("user_pseudo_id").isNotNull())
-        .select(*keys, "user_pseudo_id")
-        .distinct()
-        .groupBy(*keys)
-        .agg(F.count(F.lit(1)).alias("_exact"))
-        .select(*[F.col(k).alias(f"_x_{k}") for k in keys], "_exact")
+    users = F.theta_sketch_estimate(F.theta_sketch_agg("user_pseudo_id", lg_users))
+    return events.groupBy("event_date", "device_category").agg(
+        F.coalesce(users, F.lit(0)).cast("double").alias("users_estimate"), F.count(F.lit(1)).alias("events")
     )
-    joined = est.join(exact, [est[k].eqNullSafe(exact[f"_x_{k}"]) for k in keys], "left")
-    users = F.when(F.col("_est") <= EXACT_BELOW, F.coalesce("_exact", F.lit(0))).otherwise(F.col("_est"))
-    return joined.select(*[est[k] for k in keys], users.cast("double").alias("users_estimate"), "events")
 
 
 def approx_revenue_quantiles(sessions: DataFrame, accuracy: int = 10_000) -> DataFrame:

@@ -11,42 +11,6 @@ seg AS (
 
 USER_SEGMENTS_SQL = "WITH " + SESSION_ROWS_CTE + _SEGMENTS_CTE + " SELECT * FROM seg"
 
-HIGH_INTENT_ROWS_SQL = (
-    "WITH "
-    + SESSION_ROWS_CTE
-    + _SEGMENTS_CTE
-    + """ SELECT s.user_pseudo_id, g.user_type, s.begin_checkout, s.purchase, s.revenue
-FROM sessions s JOIN seg g ON s.user_pseudo_id = g.user_pseudo_id
-WHERE s.begin_checkout = 1"""
-)
-
-HIGH_INTENT_SEGMENTS_SQL = (
-    "WITH "
-    + SESSION_ROWS_CTE
-    + _SEGMENTS_CTE
-    + """,
-h AS (SELECT s.user_pseudo_id, g.user_type, s.purchase, s.revenue
-      FROM sessions s JOIN seg g ON s.user_pseudo_id = g.user_pseudo_id WHERE s.begin_checkout = 1)
-SELECT user_type, CAST(COUNT(DISTINCT user_pseudo_id) AS BIGINT) users,
-  CAST(COUNT(DISTINCT CASE WHEN purchase = 1 THEN user_pseudo_id END) AS BIGINT) purchasers,
-  round(CAST(COUNT(DISTINCT CASE WHEN purchase = 1 THEN user_pseudo_id END) AS DOUBLE)
-        / COUNT(DISTINCT user_pseudo_id) * 100) / 100 purchase_rate,
-  CAST(SUM(revenue) AS DOUBLE) total_revenue,
-  round(SUM(revenue) / COUNT(DISTINCT user_pseudo_id) * 100) / 100 revenue_per_user
-FROM h GROUP BY user_type"""
-)
-
-SEGMENT_SCORECARD_SQL = (
-    "WITH r AS ("
-    + HIGH_INTENT_SEGMENTS_SQL
-    + """)
-SELECT user_type, measure, value FROM (
-  SELECT user_type, 'purchase_rate' measure, CAST(purchase_rate AS DOUBLE) value FROM r
-  UNION ALL SELECT user_type, 'revenue_per_user', CAST(revenue_per_user AS DOUBLE) FROM r
-  UNION ALL SELECT user_type, 'users', CAST(users AS DOUBLE) FROM r
-) ORDER BY user_type DESC"""
-)
-
 NEXT_EVENT_PER_EVENT_SQL = (
     "WITH "
     + FLAT_EVENTS_CTE

@@ -24,8 +24,12 @@ FLAT_COLUMNS = [f.name for f in FLAT_EVENTS.fields]
 
 
 def write_partitioned(df: DataFrame, path: str, by: str = "event_date") -> None:
-    """Write a table as Parquet partitioned by one column (a new folder)."""
-    df.write.mode("errorifexists").partitionBy(by).parquet(path)
+    """Write a table as Parquet partitioned by one column (a new folder).
+
+    Rows are first gathered by that column, large values split over tasks, so that each
+    value gets a few files and not one from every task.
+    """
+    df.hint("rebalance", F.col(by)).write.mode("errorifexists").partitionBy(by).parquet(path)
 
 
 def read_partitioned(spark: SparkSession, path: str, schema, columns: list[str]) -> DataFrame:

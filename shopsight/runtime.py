@@ -50,13 +50,20 @@ def build_session(app_name: str = "shopsight", master: str | None = None, **conf
     return builder.getOrCreate()
 
 
+def _local_scratch(master: str) -> str:
+    """A fresh folder of this machine, which only a local session can share with its tasks."""
+    if not master.startswith("local") or master.startswith("local-cluster"):
+        raise ValueError(f"set {OUTPUT_DIR_KEY} or spark.checkpoint.dir to a folder that all executors share")
+    return tempfile.mkdtemp(prefix="shopsight-checkpoint-")
+
+
 def checkpoint_dir(spark: SparkSession) -> str:
     """The shared checkpoint directory of the session, set to a fresh local one if unset."""
     try:
         sc = spark.sparkContext
     except Exception:
         configured = spark.conf.get("spark.checkpoint.dir", None)
-        return configured or tempfile.mkdtemp(prefix="shopsight-checkpoint-")
+        return configured or _local_scratch(spark.conf.get("spark.master", ""))
     current = sc.getCheckpointDir()
     if current:
         return current
@@ -64,7 +71,7 @@ def checkpoint_dir(spark: SparkSession) -> str:
     if configured:
         sc.setCheckpointDir(configured)
         return sc.getCheckpointDir() or configured
-    local = tempfile.mkdtemp(prefix="shopsight-checkpoint-")
+    local = _local_scratch(sc.master)
     sc.setCheckpointDir(local)
     return sc.getCheckpointDir() or local
 

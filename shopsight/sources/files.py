@@ -86,8 +86,8 @@ def write_snapshot(
     base = f"{root.rstrip('/')}/{version}"
     spark = next(iter(tables.values())).sparkSession
     for name, df in tables.items():
-        writer = df.write.mode("errorifexists")
         cols = list((partition_by or {}).get(name, ()))
+        writer = (df.hint("rebalance", *map(F.col, cols)) if cols else df).write.mode("errorifexists")
         if cols:
             writer = writer.partitionBy(*cols)
         writer.parquet(f"{base}/{name}")

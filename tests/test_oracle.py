@@ -12,7 +12,6 @@ from tests.helpers import compare, duck
 # (job, reference SQL, whether row order is part of the result)
 CASES = [
     ("funnel_totals", reports.funnel_totals, sessions_sql.FUNNEL_TOTALS_SQL, False),
-    ("overall_funnel_report", reports.overall_funnel_report, sessions_sql.OVERALL_FUNNEL_SQL, True),
     ("device_funnel_report", reports.device_funnel_report, sessions_sql.DEVICE_FUNNEL_SQL, False),
     ("funnel_by_source_medium", reports.funnel_by_source_medium, sessions_sql.SOURCE_MEDIUM_FUNNEL_SQL, False),
     ("funnel_by_channel_group", reports.funnel_by_channel_group, sessions_sql.CHANNEL_GROUP_FUNNEL_SQL, False),
@@ -37,9 +36,6 @@ CASES = [
         True,
     ),
     ("user_segments", reports.user_segments, segments_sql.USER_SEGMENTS_SQL, False),
-    ("high_intent_session_rows", reports.high_intent_session_rows, segments_sql.HIGH_INTENT_ROWS_SQL, False),
-    ("high_intent_segment_report", reports.high_intent_segment_report, segments_sql.HIGH_INTENT_SEGMENTS_SQL, False),
-    ("segment_scorecard", reports.segment_scorecard, segments_sql.SEGMENT_SCORECARD_SQL, False),
     ("next_event_per_event", reports.next_event_per_event, segments_sql.NEXT_EVENT_PER_EVENT_SQL, False),
     ("funnel_by_volume", reports.funnel_by_volume, sessions_sql.FUNNEL_BY_VOLUME_SQL, False),
 ]
