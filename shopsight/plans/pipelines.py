@@ -15,6 +15,14 @@ from shopsight.functions.schema import FLAT_EVENTS, SESSIONS
 from shopsight.operators import cohorts, dashboard, funnel
 from shopsight.operators.sessions import session_table
 from shopsight.plans.common import EVENTS_TABLE, INTRADAY_TABLE, prepare
+from shopsight.plans.incremental import (
+    INTRADAY,
+    pending_shards,
+    processed_shards,
+    refresh_sessions,
+    shard_batches,
+    stored_sessions,
+)
 from shopsight.runtime import new_run_dir
 from shopsight.sources.events import flatten_events, read_event_table, with_event_param
 from shopsight.sources.files import export_csv, read_result_csv, read_snapshot, write_snapshot
@@ -154,33 +162,40 @@ def merge_intraday_events(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
-def incremental_session_refresh(spark: SparkSession, data_dir: str, shards_per_batch: int = 30) -> DataFrame:
-    """Backfill the stored session table shard by shard from the daily and intraday logs.
+def incremental_session_refresh(
+    spark: SparkSession, data_dir: str, shards_per_batch: int = 30, state_dir: str | None = None
+) -> DataFrame:
+    """Bring the stored session table up to date with the daily and intraday logs.
 
-    Shards are fed in arrival order (by date, an intraday shard before the daily
-    shard that replaces it) in batches of ``shards_per_batch``; the last batch is
-    fed twice, as after a restart, which must change nothing.  Returns the final
-    stored table, equal to the session table of the merged log.
+    Shards that ``state_dir`` (default: a new folder) has not processed yet are fed in
+    arrival order, by date and an intraday shard before the daily shard that replaces it,
+    in batches of ``shards_per_batch``.  After a stop, a run on the same folder goes on
+    with the shards still missing.  Returns the stored table, equal to the session table
+    of the merged log.
     """
-    from shopsight.plans.incremental import refresh_sessions, shard_batches, stored_sessions
-
     prepare(spark)
-    daily = flat_with_shard(read_event_table(spark, data_dir, EVENTS_TABLE), False)
-    intraday = flat_with_shard(read_event_table(spark, data_dir, INTRADAY_TABLE), True)
-    shard_list = [
-        (r["shard_date"], r["from_intraday"])
-        for r in daily.select("shard_date", "from_intraday")
-        .unionByName(intraday.select("shard_date", "from_intraday"))
-        .distinct()
-        .collect()
-    ]
-    state = new_run_dir(spark, "incremental_session_refresh")
-    batches = shard_batches(shard_list, shards_per_batch)
-    for batch in batches + batches[-1:]:
-        daily_dates = [d for d, from_intraday in batch if not from_intraday]
-        intraday_dates = [d for d, from_intraday in batch if from_intraday]
-        part = daily.where(F.col("shard_date").isin(daily_dates)).unionByName(
-            intraday.where(F.col("shard_date").isin(intraday_dates))
-        )
-        refresh_sessions(spark, part, state)
+    state = state_dir or new_run_dir(spark, "incremental_session_refresh")
+    logs = {
+        from_intraday: flat_with_shard(read_event_table(spark, data_dir, table), from_intraday)
+        for from_intraday, table in ((False, EVENTS_TABLE), (True, INTRADAY_TABLE))
+    }
+    done = {(r["shard_date"], r["source"] == INTRADAY) for r in processed_shards(spark, state).collect()}
+    shards = {
+        (r["shard_date"], from_intraday)
+        for from_intraday, log in logs.items()
+        for r in log.select("shard_date").distinct().collect()
+    }
+    for batch in shard_batches(shards - done, shards_per_batch):
+        parts = [
+            log.where(F.col("shard_date").isin([d for d, early in batch if early == from_intraday]))
+            for from_intraday, log in logs.items()
+        ]
+        refresh_sessions(spark, parts[0].unionByName(parts[1]), state)
     return stored_sessions(spark, state)
+
+
+def pending_session_shards(spark: SparkSession, data_dir: str, state_dir: str) -> DataFrame:
+    """Shard dates of a data folder that the session refresh of ``state_dir`` still has to handle."""
+    return pending_shards(
+        read_event_table(spark, data_dir, EVENTS_TABLE), read_event_table(spark, data_dir, INTRADAY_TABLE), state_dir
+    )
