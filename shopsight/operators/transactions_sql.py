@@ -11,7 +11,7 @@ p AS (
 ),
 kept AS (
   SELECT * EXCLUDE (rn), CAST(make_timestamp(ts) AS DATE) event_date FROM (
-    SELECT *, row_number() OVER (PARTITION BY tid ORDER BY ts, revenue DESC NULLS LAST) rn
+    SELECT *, row_number() OVER (PARTITION BY tid ORDER BY ts, revenue DESC NULLS LAST, user_pseudo_id NULLS LAST) rn
     FROM p WHERE tid IS NOT NULL)
   WHERE rn = 1
   UNION ALL
@@ -127,6 +127,17 @@ SELECT date_trunc('week', d1)::DATE cohort_week, CAST(COUNT(*) AS BIGINT) buyers
 FROM f GROUP BY 1 ORDER BY 1"""
 )
 
+RETURNING_BUYER_SHARE_SQL = (
+    "WITH "
+    + KEPT_TRANSACTIONS_CTE
+    + """,
+b AS (SELECT event_date, EXISTS (SELECT 1 FROM kept e WHERE e.user_pseudo_id = k.user_pseudo_id AND e.ts < k.ts) again
+      FROM kept k WHERE user_pseudo_id IS NOT NULL)
+SELECT date_trunc('week', event_date)::DATE week_start, COUNT(*) FILTER (NOT again), COUNT(*) FILTER (again),
+  (COUNT(*) FILTER (again)) / COUNT(*)
+FROM b GROUP BY 1 ORDER BY 1"""
+)
+
 REFUND_RATE_BY_ITEM_CATEGORY_SQL = (
     "WITH "
     + KEPT_TRANSACTIONS_CTE

@@ -17,7 +17,6 @@ from shopsight.operators.sessions import session_table
 from shopsight.plans.common import EVENTS_TABLE, INTRADAY_TABLE, prepare
 from shopsight.plans.incremental import (
     INTRADAY,
-    pending_shards,
     processed_shards,
     refresh_sessions,
     shard_batches,
@@ -143,15 +142,18 @@ def flat_with_shard(raw: DataFrame, from_intraday: bool) -> DataFrame:
     )
 
 
-def merge_logs(daily: DataFrame, intraday: DataFrame) -> DataFrame:
-    """The daily log plus intraday rows of shard dates after the newest daily shard.
+def fresh_intraday(daily: DataFrame, intraday: DataFrame) -> DataFrame:
+    """Intraday rows of shard dates after the newest daily shard, which is one scalar.
 
-    The daily log is final for every shard date it holds, so intraday rows of
-    those dates are dropped.  The newest daily shard date is one scalar.
+    The daily log is final up to its newest shard date, so earlier intraday rows no longer count.
     """
     newest = daily.agg(F.max("event_date").alias("d")).first()["d"]
-    fresh = intraday if newest is None else intraday.where(F.col("event_date") > F.lit(newest))
-    return flat_with_shard(daily, False).unionByName(flat_with_shard(fresh, True))
+    return intraday if newest is None else intraday.where(F.col("event_date") > F.lit(newest))
+
+
+def merge_logs(daily: DataFrame, intraday: DataFrame) -> DataFrame:
+    """Flat events of the daily log and of the intraday rows that still count."""
+    return flat_with_shard(daily, False).unionByName(flat_with_shard(fresh_intraday(daily, intraday), True))
 
 
 def merge_intraday_events(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -162,6 +164,21 @@ def merge_intraday_events(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+def deduplicated_event_log(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Store the merged log with rows delivered more than once kept once, by shard date.
+
+    Only rows equal in every raw column, nested values included, count as one; a purchase
+    that was sent again at another time stays.
+    """
+    prepare(spark)
+    daily = read_event_table(spark, data_dir, EVENTS_TABLE)
+    intraday = fresh_intraday(daily, read_event_table(spark, data_dir, INTRADAY_TABLE))
+    clean = flat_with_shard(daily.dropDuplicates(), False).unionByName(flat_with_shard(intraday.dropDuplicates(), True))
+    out = new_run_dir(spark, "deduplicated_event_log") + "/events"
+    write_partitioned(clean, out, by="shard_date")
+    return read_partitioned(spark, out, clean.schema, clean.columns)
+
+
 def incremental_session_refresh(
     spark: SparkSession, data_dir: str, shards_per_batch: int = 30, state_dir: str | None = None
 ) -> DataFrame:
@@ -192,10 +209,3 @@ def incremental_session_refresh(
         ]
         refresh_sessions(spark, parts[0].unionByName(parts[1]), state)
     return stored_sessions(spark, state)
-
-
-def pending_session_shards(spark: SparkSession, data_dir: str, state_dir: str) -> DataFrame:
-    """Shard dates of a data folder that the session refresh of ``state_dir`` still has to handle."""
-    return pending_shards(
-        read_event_table(spark, data_dir, EVENTS_TABLE), read_event_table(spark, data_dir, INTRADAY_TABLE), state_dir
-    )

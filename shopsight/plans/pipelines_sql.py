@@ -19,6 +19,8 @@ MERGED_EVENTS_SQL = (
 FROM events"""
 )
 
+CLEAN_EVENTS_SQL = MERGED_EVENTS_SQL.replace(_MERGED_RAW, f"(SELECT DISTINCT * FROM {_MERGED_RAW})")
+
 MERGED_SESSION_TABLE_SQL = "WITH " + session_rows_cte(_MERGED_RAW) + "SELECT * FROM sessions"
 
 EVENT_PARAM_VALUE_SQL = """SELECT event_timestamp, event_name, user_pseudo_id,

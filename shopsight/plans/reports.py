@@ -255,6 +255,11 @@ def repeat_purchase_interval(spark: SparkSession, data_dir: str) -> DataFrame:
     return transactions.repeat_purchase_interval(_raw(spark, data_dir))
 
 
+def returning_buyer_share_weekly(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Transactions of returning against first-time buyers per week."""
+    return transactions.returning_buyer_share_weekly(_raw(spark, data_dir))
+
+
 def refund_rate_by_item_category(spark: SparkSession, data_dir: str) -> DataFrame:
     """Refunded item value against purchased item revenue per item category and month."""
     return transactions.refund_rate_by_item_category(_raw(spark, data_dir))

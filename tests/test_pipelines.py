@@ -4,8 +4,8 @@ from __future__ import annotations
 
 import pytest
 
-from shopsight.operators import sessions_sql
-from shopsight.plans import pipelines, pipelines_sql
+from shopsight.operators import sessions_sql, transactions_sql
+from shopsight.plans import pipelines, pipelines_sql, reports
 from tests.helpers import compare, duck
 
 CASES = [
@@ -15,6 +15,12 @@ CASES = [
     ("result_snapshot", pipelines.result_snapshot, sessions_sql.SESSION_TABLE_SQL),
     ("dashboard_refresh", pipelines.dashboard_refresh, sessions_sql.KPI_SUMMARY_SQL),
     ("merge_intraday_events", pipelines.merge_intraday_events, pipelines_sql.MERGED_EVENTS_SQL),
+    ("deduplicated_event_log", pipelines.deduplicated_event_log, pipelines_sql.CLEAN_EVENTS_SQL),
+    (
+        "returning_buyer_share_weekly",
+        reports.returning_buyer_share_weekly,
+        transactions_sql.RETURNING_BUYER_SHARE_SQL,
+    ),
     ("event_param_value", pipelines.event_param_value, pipelines_sql.EVENT_PARAM_VALUE_SQL),
     ("incremental_session_refresh", pipelines.incremental_session_refresh, pipelines_sql.MERGED_SESSION_TABLE_SQL),
 ]
