@@ -163,16 +163,20 @@ def ordered_funnel(events: DataFrame, stages: Sequence[str] = STAGES) -> DataFra
     after the time it reached the previous stage.  Each step is an equi-join of
     that stage's events with one row per session that reached the previous stage,
     followed by a partial ``min``; adaptive execution splits the partitions of
-    very large sessions in the join.
+    very large sessions in the join.  The sessions that reach a stage are checkpointed,
+    so that each stage's events are read once.
     """
+    from shopsight.runtime import checkpoint_dir
+
+    checkpoint_dir(events.sparkSession)
     keyed = events.where(F.col(KEY).isNotNull()).select(
         KEY, "event_name", F.unix_micros("event_timestamp").alias("_t")
     )
-    reached = keyed.where(F.col("event_name") == F.lit(stages[0])).groupBy(KEY).agg(F.min("_t").alias("_at"))
+    reached = keyed.where(F.col("event_name") == F.lit(stages[0])).groupBy(KEY).agg(F.min("_t").alias("_at")).checkpoint()
     counts = reached.select(F.lit(stages[0]).alias("_stage"))
     for stage in stages[1:]:
         step = keyed.where(F.col("event_name") == F.lit(stage)).join(reached, KEY)
-        reached = step.where(F.col("_t") >= F.col("_at")).groupBy(KEY).agg(F.min("_t").alias("_at"))
+        reached = step.where(F.col("_t") >= F.col("_at")).groupBy(KEY).agg(F.min("_t").alias("_at")).checkpoint()
         counts = counts.unionByName(reached.select(F.lit(stage).alias("_stage")))
     sums = counts.agg(*[F.count(F.when(F.col("_stage") == F.lit(s), F.lit(1))).alias(s) for s in stages])
     return stage_rows(sums, (), stages)

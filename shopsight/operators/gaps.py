@@ -21,8 +21,6 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from shopsight.operators.aggregates import exact_distinct_counts
-
 USER = "user_pseudo_id"
 DEFAULT_GAP_MICROS = 30 * 60 * 1_000_000
 DEFAULT_BUCKET_MICROS = 60 * 60 * 1_000_000
@@ -80,13 +78,18 @@ def gap_sessions(events: DataFrame, gap_micros: int = DEFAULT_GAP_MICROS) -> Dat
     ``events`` are flat events (with ``ga_session_id``).
     """
     tagged = with_gap_session_start(events, gap_micros=gap_micros)
-    sums = tagged.groupBy(USER, "_session_start_t").agg(
+    per_supplied = tagged.groupBy(USER, "_session_start_t", "ga_session_id").agg(
         F.max("_t").alias("_end"),
         F.count(F.lit(1)).alias("events"),
-        F.count(F.when(F.col("event_name") == F.lit("purchase"), F.lit(1))).alias("purchases"),
+        F.count_if(F.col("event_name") == F.lit("purchase")).alias("purchases"),
+    )
+    sessions = per_supplied.groupBy(USER, "_session_start_t").agg(
+        F.max("_end").alias("_end"),
+        F.sum("events").alias("events"),
+        F.count("ga_session_id").alias("supplied_sessions"),
+        F.sum("purchases").alias("purchases"),
     )
-    supplied = exact_distinct_counts(tagged, [USER, "_session_start_t"], {"supplied_sessions": "ga_session_id"})
-    return sums.join(supplied, [USER, "_session_start_t"]).select(
+    return sessions.select(
         USER,
         F.timestamp_micros("_session_start_t").alias("session_start"),
         F.timestamp_micros("_end").alias("session_end"),

@@ -5,16 +5,14 @@ task.  Some sequences are huge -- all events without a session key form a single
 sequence across users, and automated browsers produce sessions with a large share
 of all events -- so the sequence is cut into time buckets instead:
 
-1. each event gets ``bucket = floor(timestamp / bucket_width)``;
-2. a small aggregate keeps the first event (by time, then name) of every
-   (session, bucket), and a window over those rows finds, for each bucket, the
-   first event name of the next non-empty bucket of the same session;
-3. that name is appended to its bucket as a sentinel row that sorts after every
-   real event, and ``lead`` runs over ``(session, bucket)`` partitions.
+1. each event gets ``bucket = floor(timestamp / bucket_width)``, and one shuffle by
+   (session, bucket) puts each bucket in order, so that all events but the last of a
+   bucket see their successor;
+2. only the first and last event of each bucket go on to a window over the whole
+   session, where a last event finds the first event of the next non-empty bucket.
 
-The last real event of a bucket thus sees the first event of the next bucket, and
-no task holds more than one bucket of one session.  The bucket summary has at most
-(time span / bucket width) rows per session, independent of the data volume.
+No task holds more than one bucket of one session, or two rows per bucket of it.
+Events without a key come from all users at once, so their buckets are narrower.
 """
 
 from __future__ import annotations
@@ -23,6 +21,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 DEFAULT_BUCKET_MICROS = 10 * 60 * 1_000_000
+KEYLESS_SPLIT = 60
 
 
 def with_next_event(
@@ -36,29 +35,25 @@ def with_next_event(
     """Add ``out``: the ``name`` of the following event of the same ``key``.
 
     Events are ordered by ``ts`` then ``name``; all events with a NULL key form
-    one sequence.  The last event of a sequence gets NULL.  Every input row is
-    kept, repeats included.  ``ts`` is a timestamp column.
+    one sequence, cut into buckets narrower by ``KEYLESS_SPLIT``.  The last event of a
+    sequence gets NULL.  Every input row is kept, repeats included.  ``ts`` is a
+    timestamp column; the other columns must be of types that can be sorted, as they
+    settle the order of events equal in time and name.
     """
-    bucket = "_seq_bucket"
-    sentinel = "_seq_sentinel"
-    first = "_seq_first"
-    b = events.withColumn(bucket, F.floor(F.unix_micros(F.col(ts)) / F.lit(bucket_micros))).withColumn(
-        sentinel, F.lit(False)
-    )
-    firsts = b.groupBy(key, bucket).agg(F.min(F.struct(F.col(ts), F.col(name))).alias(first))
-    following = firsts.select(
-        F.col(key),
-        F.col(bucket),
-        F.lead(F.col(first)[name]).over(Window.partitionBy(key).orderBy(bucket)).alias(name),
-        F.lit(True).alias(sentinel),
-    )
-    both = b.unionByName(following, allowMissingColumns=True)
-    w = Window.partitionBy(key, bucket).orderBy(F.col(sentinel), F.col(ts), F.col(name))
-    return (
-        both.withColumn(out, F.lead(F.col(name)).over(w))
-        .where(~F.col(sentinel))
-        .drop(bucket, sentinel)
+    width = F.when(F.col(key).isNull(), F.lit(max(1, bucket_micros // KEYLESS_SPLIT))).otherwise(F.lit(bucket_micros))
+    rest = [c for c in events.columns if c not in (key, ts, name)]
+    inside = Window.partitionBy(key, "_bucket").orderBy(ts, name, *rest)
+    placed = events.withColumn("_bucket", F.floor(F.unix_micros(F.col(ts)) / width)).withColumns(
+        {
+            out: F.lead(name).over(inside),
+            "_first": F.lag(F.lit(1)).over(inside).isNull(),
+            "_last": F.lead(F.lit(1)).over(inside).isNull(),
+        }
     )
+    edge = F.col("_first") | F.col("_last")
+    across = Window.partitionBy(key).orderBy("_bucket", "_last")
+    edges = placed.where(edge).withColumn(out, F.when(F.col("_last"), F.lead(name).over(across)).otherwise(F.col(out)))
+    return placed.where(~edge).unionByName(edges).drop("_bucket", "_first", "_last")
 
 
 def next_event_counts(

@@ -8,8 +8,9 @@ import re
 
 import pytest
 
-from shopsight.operators import cohorts, funnel, gaps, segments, sequence
+from shopsight.operators import behaviour, cohorts, funnel, gaps, segments, sequence, transactions
 from shopsight.plans.common import flat_events, sessions_of
+from shopsight.sources.events import read_event_table
 
 
 def _plan(df) -> str:
@@ -41,6 +42,28 @@ def test_one_scan_no_python(spark, sf01, build):
     assert "BroadcastNestedLoopJoin" not in plan and "CartesianProduct" not in plan
 
 
+@pytest.mark.parametrize(
+    "build,scans",
+    [
+        (lambda spark, d: sequence.next_event_counts(flat_events(spark, d)), 1),
+        (lambda spark, d: cohorts.weekly_active_users(sessions_of(spark, d)), 1),
+        (lambda spark, d: behaviour.page_views_by_path(read_event_table(spark, d)), 1),
+        (lambda spark, d: transactions.transaction_revenue_daily(read_event_table(spark, d)), 2),
+    ],
+    ids=["next_events", "active_users", "page_views", "daily_revenue"],
+)
+def test_scans_executed(spark, sf01, build, scans):
+    spark.conf.set("spark.sql.adaptive.enabled", "false")
+    try:
+        plan = _plan(build(spark, sf01))
+    finally:
+        spark.conf.set("spark.sql.adaptive.enabled", "true")
+    # operators below a reused exchange have no section of their own
+    assert len(re.findall(r"^\(\d+\) Scan parquet", plan, re.M)) == scans, plan
+    read = [line for line in plan.splitlines() if line.startswith("ReadSchema")]
+    assert not any("items" in line or "geo" in line for line in read)
+
+
 def test_scan_prunes_nested_fields(spark, sf01):
     plan = _plan(funnel.overall_funnel(sessions_of(spark, sf01)))
     read = [line for line in plan.splitlines() if line.startswith("ReadSchema")][0]
