@@ -1,9 +1,10 @@
 """Ingestion, export and snapshot jobs: ``job(spark, data_dir) -> DataFrame``.
 
-These jobs write tables as well as returning rows.  Outputs go to a fresh folder
-per run under the session's output root (see :mod:`shopsight.runtime`), and the
-returned DataFrame is read back from what was written, so a result is only
-returned once it is stored.
+These jobs write tables as well as returning rows.  Outputs go under the session's
+output root (see :mod:`shopsight.runtime`): to a fresh folder per run, or to the job's
+fixed folder where a run replaces or extends what an earlier one stored.  The
+returned DataFrame is read back from what was written, so a result is only returned
+once it is stored.
 """
 
 from __future__ import annotations
@@ -16,13 +17,16 @@ from shopsight.operators import cohorts, dashboard, funnel
 from shopsight.operators.sessions import session_table
 from shopsight.plans.common import EVENTS_TABLE, INTRADAY_TABLE, prepare
 from shopsight.plans.incremental import (
+    DAILY,
     INTRADAY,
     processed_shards,
+    refresh_events,
     refresh_sessions,
     shard_batches,
+    stored_events,
     stored_sessions,
 )
-from shopsight.runtime import new_run_dir
+from shopsight.runtime import new_run_dir, stored_dir
 from shopsight.sources.events import flatten_events, read_event_table, with_event_param
 from shopsight.sources.files import export_csv, read_result_csv, read_snapshot, write_snapshot
 
@@ -91,17 +95,17 @@ def event_param_value(
     )
 
 
-def result_snapshot(spark: SparkSession, data_dir: str) -> DataFrame:
+def result_snapshot(spark: SparkSession, data_dir: str, snapshot_dir: str | None = None) -> DataFrame:
     """Store the session table with the funnel and weekly retention as one snapshot.
 
-    The session table is partitioned by event_date.  A new run writes a new
-    version that becomes visible only once complete; the rows returned are the
-    session table read back from the newest complete snapshot.
+    The session table is partitioned by event_date.  The snapshot replaces that of the
+    run before in ``snapshot_dir`` (default: the job's fixed folder) once it is
+    complete; read it with :func:`shopsight.sources.files.read_snapshot`.  Returns the
+    session table as stored.
     """
     prepare(spark)
     sessions = session_table(flatten_events(read_event_table(spark, data_dir, EVENTS_TABLE)))
-    root = new_run_dir(spark, "result_snapshot")
-    run = f"{root}/_work"
+    run = new_run_dir(spark, "result_snapshot")
     write_partitioned(sessions, f"{run}/sessions")
     shared = read_partitioned(spark, f"{run}/sessions", SESSIONS, SESSION_COLUMNS)
     tables = {
@@ -109,27 +113,27 @@ def result_snapshot(spark: SparkSession, data_dir: str) -> DataFrame:
         "overall_funnel_report": funnel.overall_funnel(shared),
         "weekly_retention_report": cohorts.weekly_retention(shared),
     }
-    snapshots = f"{root}/snapshots"
-    write_snapshot(tables, snapshots, partition_by={"sessions": ["event_date"]})
-    return read_snapshot(spark, snapshots, "sessions").select(*SESSION_COLUMNS)
+    root = snapshot_dir or stored_dir(spark, "result_snapshot", data_dir)
+    version = write_snapshot(tables, root, partition_by={"sessions": ["event_date"]})
+    return read_snapshot(spark, root, "sessions", version).select(*SESSION_COLUMNS)
 
 
-def dashboard_refresh(spark: SparkSession, data_dir: str) -> DataFrame:
+def dashboard_refresh(spark: SparkSession, data_dir: str, snapshot_dir: str | None = None) -> DataFrame:
     """Refresh every dashboard table from one stored session table; return the KPI row.
 
     The session table is built once and written, so all dashboard tables read the
     same stored rows (and the work survives the loss of executors).  All tables
-    are stored together as one snapshot that replaces the previous one.
+    are stored together as one snapshot that replaces the previous one in
+    ``snapshot_dir`` (default: the job's fixed folder).
     """
     prepare(spark)
     sessions = session_table(flatten_events(read_event_table(spark, data_dir, EVENTS_TABLE)))
-    root = new_run_dir(spark, "dashboard_refresh")
-    write_partitioned(sessions, f"{root}/_work/sessions")
-    shared = read_partitioned(spark, f"{root}/_work/sessions", SESSIONS, SESSION_COLUMNS)
-    tables = dashboard.dashboard_tables(shared)
-    snapshots = f"{root}/snapshots"
-    write_snapshot(tables, snapshots)
-    return read_snapshot(spark, snapshots, "kpi_summary").select(
+    run = new_run_dir(spark, "dashboard_refresh")
+    write_partitioned(sessions, f"{run}/sessions")
+    shared = read_partitioned(spark, f"{run}/sessions", SESSIONS, SESSION_COLUMNS)
+    root = snapshot_dir or stored_dir(spark, "dashboard_refresh", data_dir)
+    version = write_snapshot(dashboard.dashboard_tables(shared), root)
+    return read_snapshot(spark, root, "kpi_summary", version).select(
         "total_sessions", "purchases", "purchase_cvr", "total_revenue"
     )
 
@@ -156,12 +160,21 @@ def merge_logs(daily: DataFrame, intraday: DataFrame) -> DataFrame:
     return flat_with_shard(daily, False).unionByName(flat_with_shard(fresh_intraday(daily, intraday), True))
 
 
-def merge_intraday_events(spark: SparkSession, data_dir: str) -> DataFrame:
-    """One flat event table from the daily and intraday logs, no day counted twice."""
+def merge_intraday_events(spark: SparkSession, data_dir: str, state_dir: str | None = None) -> DataFrame:
+    """One stored flat event table from the daily and intraday logs, no day counted twice.
+
+    A run adds the daily shards that ``state_dir`` (default: the job's fixed folder) does
+    not hold yet, which replace intraday rows up to their date, and stores the intraday
+    shards after them anew, as these may still grow.  Other dates are left as they are.
+    """
     prepare(spark)
-    return merge_logs(
-        read_event_table(spark, data_dir, EVENTS_TABLE), read_event_table(spark, data_dir, INTRADAY_TABLE)
-    )
+    state = state_dir or stored_dir(spark, "merge_intraday_events", data_dir)
+    held = [r["shard_date"] or "" for r in processed_shards(spark, state).where(F.col("source") == DAILY).collect()]
+    daily = read_event_table(spark, data_dir, EVENTS_TABLE)
+    intraday = fresh_intraday(daily, read_event_table(spark, data_dir, INTRADAY_TABLE))
+    added = daily.where(~F.coalesce("event_date", F.lit("")).isin(held))
+    refresh_events(spark, flat_with_shard(added, False).unionByName(flat_with_shard(intraday, True)), state)
+    return stored_events(spark, state)
 
 
 def deduplicated_event_log(spark: SparkSession, data_dir: str) -> DataFrame:

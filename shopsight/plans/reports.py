@@ -8,6 +8,8 @@ jobs also publish the result as a UTF-8 CSV file with header (see
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -27,6 +29,8 @@ from shopsight.operators import (
 )
 from shopsight.operators.sessions import funnel_totals as _funnel_totals
 from shopsight.plans.common import flat_events, publish_csv, sessions_of
+from shopsight.runtime import stored_dir
+from shopsight.sources.files import latest_snapshot_version, read_snapshot, write_snapshot
 from shopsight.sources.tables import read_channel_groups
 
 
@@ -335,38 +339,42 @@ def _users(spark: SparkSession, data_dir: str) -> DataFrame:
     return read_users(spark, data_dir)
 
 
-def _snapshot_halves(spark: SparkSession, data_dir: str) -> tuple[DataFrame, DataFrame]:
-    """User snapshots split at the middle snapshot date: an older and a newer batch."""
-    snaps = _users(spark, data_dir)
-    bounds = snaps.agg(F.min("snapshot_date").alias("lo"), F.max("snapshot_date").alias("hi")).first()
-    if bounds["lo"] is None:
-        return snaps, snaps.limit(0)
-    cut = bounds["lo"] + (bounds["hi"] - bounds["lo"]) / 2
-    return snaps.where(F.col("snapshot_date") <= F.lit(cut)), snaps.where(F.col("snapshot_date") > F.lit(cut))
-
-
-def latest_user_profile(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Current profile per user, built by upserting two batches of snapshots into a stored dimension."""
-    from shopsight.runtime import new_run_dir
+def _merge_snapshots(
+    spark: SparkSession, data_dir: str, root: str, merge: Callable[[DataFrame | None, DataFrame], DataFrame], date: str
+) -> DataFrame:
+    """Merge the user snapshots newer than any date in the table stored at ``root`` into it.
 
-    older, newer = _snapshot_halves(spark, data_dir)
-    run = new_run_dir(spark, "latest_user_profile")
-    users.upsert_profiles(None, older).write.mode("errorifexists").parquet(f"{run}/dimension_v1")
-    stored = spark.read.parquet(f"{run}/dimension_v1")
-    users.upsert_profiles(stored, newer).write.mode("errorifexists").parquet(f"{run}/dimension_v2")
-    return spark.read.parquet(f"{run}/dimension_v2").select(*users.PROFILE_COLUMNS)
+    ``date`` is the table's column with the date of its snapshots.  The merged table
+    replaces the stored one once complete; without newer snapshots nothing is written.
+    """
+    snapshots, stored = _users(spark, data_dir), None
+    if latest_snapshot_version(spark, root):
+        stored = read_snapshot(spark, root, "users")
+        newest = stored.agg(F.max(date)).first()[0]
+        if newest is not None:
+            snapshots = snapshots.where(F.col("snapshot_date") > F.lit(newest))
+        if snapshots.isEmpty():
+            return stored
+    version = write_snapshot({"users": merge(stored, snapshots)}, root)
+    return read_snapshot(spark, root, "users", version)
+
+
+def latest_user_profile(spark: SparkSession, data_dir: str, dimension_dir: str | None = None) -> DataFrame:
+    """Current profile per user, kept in a stored dimension that takes in newer snapshots.
+
+    The dimension lives in ``dimension_dir`` (default: the job's fixed folder).
+    """
+    root = dimension_dir or stored_dir(spark, "latest_user_profile", data_dir)
+    return _merge_snapshots(spark, data_dir, root, users.upsert_profiles, "snapshot_date").select(*users.PROFILE_COLUMNS)
 
 
-def user_attribute_history(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Device and country history per user, merging a newer batch into the stored history."""
-    from shopsight.runtime import new_run_dir
+def user_attribute_history(spark: SparkSession, data_dir: str, history_dir: str | None = None) -> DataFrame:
+    """Device and country history per user, kept in a stored table that takes in newer snapshots.
 
-    older, newer = _snapshot_halves(spark, data_dir)
-    run = new_run_dir(spark, "user_attribute_history")
-    users.merge_history(None, older).write.mode("errorifexists").parquet(f"{run}/history_v1")
-    stored = spark.read.parquet(f"{run}/history_v1")
-    users.merge_history(stored, newer).write.mode("errorifexists").parquet(f"{run}/history_v2")
-    return spark.read.parquet(f"{run}/history_v2").select(*users.HISTORY_COLUMNS)
+    The history lives in ``history_dir`` (default: the job's fixed folder).
+    """
+    root = history_dir or stored_dir(spark, "user_attribute_history", data_dir)
+    return _merge_snapshots(spark, data_dir, root, users.merge_history, "valid_from").select(*users.HISTORY_COLUMNS)
 
 
 def user_ltv_by_cohort(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -10,12 +10,15 @@ put their files under an output root taken from the session:
    which is then also registered as the checkpoint directory.
 
 Each run of a job writes into a new folder of its own, so a job never deletes or
-overwrites files it did not create in the same run.
+overwrites files it did not create in the same run.  Results that a later run
+replaces or extends have a fixed folder per job and data folder, which holds one
+version per run.
 """
 
 from __future__ import annotations
 
 import datetime as _dt
+import hashlib
 import tempfile
 import uuid
 
@@ -95,6 +98,12 @@ def new_run_dir(spark: SparkSession, job: str) -> str:
     return f"{output_root(spark)}/{job}/{run_id()}"
 
 
+def stored_dir(spark: SparkSession, job: str, data_dir: str) -> str:
+    """The fixed folder of what ``job`` keeps between its runs over ``data_dir``."""
+    source = hashlib.sha256(data_dir.rstrip("/").encode()).hexdigest()[:16]
+    return f"{output_root(spark)}/{job}/stored-{source}"
+
+
 def table_path(data_dir: str, table: str) -> str:
     """Path of a stored table under a data folder (``<dir>/<table>.parquet``)."""
     return f"{data_dir.rstrip('/')}/{table}.parquet"

@@ -113,9 +113,9 @@ def latest_snapshot_version(spark: SparkSession, root: str) -> str | None:
     return row["v"] if row else None
 
 
-def read_snapshot(spark: SparkSession, root: str, name: str) -> DataFrame:
-    """Read one table of the newest committed snapshot under ``root``."""
-    version = latest_snapshot_version(spark, root)
+def read_snapshot(spark: SparkSession, root: str, name: str, version: str | None = None) -> DataFrame:
+    """Read one table of a committed snapshot under ``root``, the newest unless ``version`` is given."""
+    version = version or latest_snapshot_version(spark, root)
     if version is None:
         raise FileNotFoundError(f"no committed snapshot under {root}")
     path = f"{root.rstrip('/')}/{version}/{name}"
