@@ -211,6 +211,8 @@ def _repeats(regions: DataFrame, length: int) -> DataFrame:
     sizes = regions.groupBy("family").agg(F.ceil(F.sum(F.octet_length("bytes")) / BLOCK_BYTES).cast("int").alias("blocks"))
     dealt = regions.join(sizes, "family").withColumn("own", F.pmod(F.col("region"), F.col("blocks")).cast("int"))
     dealt = dealt.withColumn("other", F.explode(F.sequence(F.lit(0), F.col("blocks") - 1)))
+    # Every pair covers the matches inside its two blocks, so only a lone block goes by itself.
+    dealt = dealt.filter("blocks = 1 OR own != other")
     pairs = dealt.select(
         "family", F.least("own", "other").alias("i"), F.greatest("own", "other").alias("j"), "doc_id", "low", "bytes"
     )
