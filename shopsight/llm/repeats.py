@@ -77,7 +77,7 @@ def suffix_order(data: np.ndarray, ends: np.ndarray) -> np.ndarray:
     padded = np.concatenate([data, np.zeros(7, np.uint8)]).astype(np.int64) + 1
     for k in range(7):
         key = key * 257 + np.where(left > k, padded[k : k + n], 0)
-    order = np.argsort(key, kind="stable")
+    order = np.argsort(key)
     new = np.concatenate(([True], key[order][1:] != key[order][:-1]))
     rank = np.empty(n, dtype=np.int64)
     rank[order] = np.maximum.accumulate(np.where(new, np.arange(n), 0))
@@ -90,7 +90,7 @@ def suffix_order(data: np.ndarray, ends: np.ndarray) -> np.ndarray:
         # Past its end, a suffix is ordered by the place of its text.
         following = np.where(inside, rank[np.where(inside, at + compared, 0)] + n, at)
         own = rank[at]
-        by = np.lexsort((following, own))
+        by = np.argsort(own * (2 * n) + following)
         at, own, following = at[by], own[by], following[by]
         order[open_slots] = at
         new = np.concatenate(([True], (own[1:] != own[:-1]) | (following[1:] != following[:-1])))
