@@ -1,13 +1,13 @@
 """Linking nearly parallel vectors with spherical-cap filters.
 
-A filter is a direction and holds every vector whose product with it exceeds a
-threshold.  Directions form a product code: the (randomly rotated) space is cut into two
-halves with a random code each, and a direction is a pair of code words.  Its product
-with a vector is the sum of two products, so all filters that hold a vector are decoded
+A filter is a direction, and each vector is in the ``FILTERS`` filters with which its
+product is largest.  Directions form a product code: the (randomly rotated) space is cut
+into two halves with a random code each, and a direction is a pair of code words.  Its
+product with a vector is the sum of two products, so the filters of a vector are decoded
 from two short sorted lists instead of by trying every direction.  Vectors at a cosine of
-0.98 share most of their filters; each is in ``FILTERS`` of them on average, so missing
-all common ones is very unlikely.  The number of filters grows with the number of
-vectors, which keeps unrelated vectors per filter at ``STRANGERS``.
+0.98 share many of their filters, so missing all common ones is very unlikely.  The number
+of filters grows with the number of vectors, which keeps unrelated vectors per filter at
+about ``STRANGERS``; the filters per vector stay the same.
 
 Vectors that share a filter are compared exactly.  All filters with the same first code
 word meet in one group; groups are cut into blocks and each pair of blocks is one task,
@@ -23,7 +23,6 @@ from __future__ import annotations
 import math
 from collections.abc import Iterator
 from functools import lru_cache
-from statistics import NormalDist
 
 import numpy as np
 import pyarrow as pa
@@ -48,22 +47,32 @@ def _code(size: int, words: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     return rotation, *(c / np.linalg.norm(c, axis=1, keepdims=True) for c in codes)
 
 
-def decoded(vectors: np.ndarray, words: int, deviations: float) -> list[np.ndarray]:
-    """The sorted numbers of all filters that hold each unit vector."""
+def code_words(vectors: int) -> int:
+    """Words in each code for a number of vectors; filters are pairs of words."""
+    return math.ceil(math.sqrt(FILTERS * max(STRANGERS * 50, vectors) / STRANGERS))
+
+
+def decoded(vectors: np.ndarray, words: int) -> np.ndarray:
+    """The sorted numbers of the ``FILTERS`` filters nearest to each unit vector."""
     size = vectors.shape[1]
-    rotation, first, second = _code(size, words)
+    # In few dimensions more words would make filters narrower than the links they have to find.
+    rotation, first, second = _code(size, min(words, 2 ** min(size, 30)))
     turned = vectors @ rotation
-    left = turned[:, : first.shape[1]] @ first.T
-    right = turned[:, size - second.shape[1] :] @ second.T
-    least = deviations / math.sqrt(size / 2)
-    order = np.argsort(-right, axis=1)
-    lists = []
-    for a, b, o in zip(left, right, order, strict=True):
-        falling = -b[o]
-        heads = np.flatnonzero(a - falling[0] >= least)
-        lengths = np.searchsorted(falling, a[heads] - least, side="right")
-        lists.append(np.sort(np.concatenate([np.zeros(0, int), *(h * words + o[:n] for h, n in zip(heads, lengths, strict=True))])))
-    return lists
+    best = min(FILTERS, len(first))
+
+    def nearest(products: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        chosen = np.argpartition(-products, best - 1, axis=1)[:, :best]
+        falling = np.take_along_axis(chosen, np.argsort(-np.take_along_axis(products, chosen, axis=1), axis=1), axis=1)
+        return falling, np.take_along_axis(products, falling, axis=1)
+
+    heads, a = nearest(turned[:, : first.shape[1]] @ first.T)
+    others, b = nearest(turned[:, size - second.shape[1] :] @ second.T)
+    # The pair of the i-th and j-th best words has (i + 1) * (j + 1) - 1 pairs at least as good.
+    rank = np.arange(1, best + 1)
+    i, j = np.nonzero(np.outer(rank, rank) <= FILTERS)
+    kept = min(FILTERS, len(i))
+    chosen = np.argpartition(-(a[:, i] + b[:, j]), kept - 1, axis=1)[:, :kept]
+    return np.sort(np.take_along_axis(heads[:, i] * words + others[:, j], chosen, axis=1), axis=1)
 
 
 def _unit_vectors(column: pa.Array) -> Iterator[tuple[int, int, np.ndarray]]:
@@ -130,10 +139,7 @@ def linked_vectors(vectors: DataFrame, least_cosine: float = 0.98) -> DataFrame:
     and that vector is kept.
     """
     labelled = vectors.filter(F.col("label").isNotNull()).select("vec_id", "embedding", "label")
-    n = max(STRANGERS * 50, labelled.count())
-    share = STRANGERS / n
-    words = math.ceil(math.sqrt(FILTERS / share))
-    deviations = NormalDist().inv_cdf(1 - share)
+    words = code_words(labelled.count())
 
     def filtered(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -143,7 +149,7 @@ def linked_vectors(vectors: DataFrame, least_cosine: float = 0.98) -> DataFrame:
             for size, found in sizes.items():
                 rows = pa.array([row for row, _ in found])
                 unit = np.stack([v for _, v in found])
-                lists = decoded(unit, words, deviations)
+                lists = decoded(unit, words)
                 yield pa.RecordBatch.from_arrays(
                     [
                         batch["vec_id"].take(rows),

@@ -41,6 +41,21 @@ def test_linked_vectors_match_brute_force(spark):
     assert len(got) == len(rows)
 
 
+@pytest.mark.parametrize("size", [2, 8, 64])
+@pytest.mark.parametrize("vectors", [1_000, 1_000_000, 100_000_000])
+def test_close_vectors_share_filters_in_tables_of_any_length(size, vectors):
+    rng = np.random.default_rng(2)
+    one, turn = rng.standard_normal((2, 1000, size))
+    one /= np.linalg.norm(one, axis=1, keepdims=True)
+    turn -= (turn * one).sum(axis=1, keepdims=True) * one
+    other = 0.98 * one + math.sqrt(1 - 0.98**2) * turn / np.linalg.norm(turn, axis=1, keepdims=True)
+    words = cap_join.code_words(vectors)
+    found, close = cap_join.decoded(one, words), cap_join.decoded(other, words)
+    assert found.shape[1] == (16 if size == 2 else cap_join.FILTERS)
+    assert np.mean([len(np.intersect1d(a, b)) > 0 for a, b in zip(found, close, strict=True)]) >= 0.99
+    assert (cap_join.decoded(one[:1], words) == found[:1]).mean() > 0.9
+
+
 def test_archive_round_trip(spark, tmp_path):
     long = "<p>same</p>" * 100
     rows = [(1, "http://a/", long), (2, None, long), (3, "http://c/", long), (4, "http://d/", None), (5, "http://e/", "é"), (6, "http://f/", "é")]
