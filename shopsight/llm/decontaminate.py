@@ -1,26 +1,22 @@
 """Finding benchmark items inside documents, also with small edits.
 
-A random walk over the characters of a text (the CGK embedding) turns edits into few
-differing places: at step ``j`` the walk notes the current character and moves on or
-stays, as a random function of ``j`` and the character says, so two walks fall back into
-step after an edit.  Samples of the noted characters are the keys of a locality-sensitive
-hash, repeated until the target recall is reached.
-
-Walks start at words.  In a document these are anchors, chosen so that any
-``ANCHOR_WORDS`` consecutive words hold one; in an item every word is a start, as long as
-enough text follows.  Where a document and an item share a key, the window of the
-document that the item would fill is compared with the item by exact edit distance.
+An item that may have ``k`` edits is cut into ``k + 1`` pieces, taken in pairs; with an odd
+number the last piece stays alone.  However ``k`` edits fall, some pair has one at most or
+the last piece has none.  So a document that holds the item has one half of a pair
+unchanged, next to the other half with at most one edit, or the last piece unchanged.  Every
+place of a document is looked up in an index of the unchanged parts (up to ``GRAM`` bytes
+each), what lies beside it is compared, and where both agree the window of the document that
+the item would fill is compared with the item by exact edit distance.  No item is missed,
+whatever its length.
 
 Texts are compared in lower case, with every white space character as a space; edits
 count in UTF-8 bytes.  Rules for odd rows: a null or empty document holds no item; null
-and empty items are held by no document; an item shorter than a walk is found by the
-walk from its start; equal documents and equal items are all reported; an empty table
-on either side gives no rows.  Extra columns are ignored.
+items and items without a word are held by no document; equal documents and equal items
+are all reported; an empty table on either side gives no rows.  Extra columns are ignored.
 """
 
 from __future__ import annotations
 
-import math
 from collections.abc import Iterator
 
 import numpy as np
@@ -30,57 +26,47 @@ from pyspark.sql import functions as F
 
 from shopsight.llm import texts
 
-STEPS = 64
-SAMPLED = 12
-ANCHOR_WORDS = 6
-LEAST_TAIL = 40
+GRAM = 8
 ITEMS_AT_ONCE = 5000
-_MOVES = (texts.random_table(STEPS * 256, 5) >> np.uint64(63)).astype(np.int64).reshape(STEPS, 256)
-
-
-def repetitions(recall: float = 0.99, differing: float = 0.1, walks: int = 3) -> int:
-    """Samples needed for a common key in ``walks`` walks whose notes differ in a given share."""
-    once = (1 - differing) ** SAMPLED
-    return math.ceil(math.log(1 - recall) / (walks * math.log(1 - once)))
-
+COMPARED_AT_ONCE = 1 << 20
+_SPREAD = np.uint64(0x9E3779B97F4A7C15)
 
-def _samples(repeats: int) -> np.ndarray:
-    """Weights of each step's character in each key; zero where it isn't sampled."""
-    weights = np.zeros((STEPS, repeats), dtype=np.uint64)
-    for r in range(repeats):
-        chosen = np.argsort(texts.random_table(STEPS, 10 + r))[:SAMPLED]
-        weights[chosen, r] = texts.random_table(SAMPLED, 100 + r) | np.uint64(1)
-    return weights
 
+def seeds(length: int, edits: int) -> Iterator[tuple[int, int, int, int]]:
+    """(start, end, far end of the part beside it, edits allowed there) of an item's unchanged parts.
 
-def walk_keys(data: np.ndarray, start: np.ndarray, repeats: int) -> np.ndarray:
-    """A row of ``repeats`` keys for the walk from each start; ``data`` ends in ``STEPS`` spare bytes."""
-    weights = _samples(repeats)
-    at = start.copy()
-    keys = np.zeros((repeats, len(start)), dtype=np.uint64)
-    for step in range(STEPS):
-        noted = data[at]
-        for r in np.flatnonzero(weights[step]):
-            keys[r] += (noted.astype(np.uint64) + np.uint64(1)) * weights[step, r]
-        at += _MOVES[step][noted]
-    return texts.mixed(keys + np.arange(repeats, dtype=np.uint64)[:, None])
+    The part beside follows the unchanged one if its far end is no smaller than ``end``, else it precedes it.
+    """
+    pairs, alone = divmod(edits + 1, 2)
+    paired = 2 * pairs * min(GRAM, length // (edits + 1)) if alone else length
+    for k in range(pairs):
+        low, middle, high = (paired * (2 * k + i) // (2 * pairs) for i in range(3))
+        low, high = max(low, middle - GRAM), min(high, middle + GRAM)
+        yield low, middle, high, 1
+        yield middle, high, low, 1
+    if alone:
+        yield paired, min(length, paired + GRAM), min(length, paired + 2 * GRAM), 0
+
+
+def alike(part: np.ndarray, text: np.ndarray, size: np.ndarray, edits: np.ndarray) -> np.ndarray:
+    """Whether ``text`` can begin with the ``size`` bytes of ``part`` after no or one edit."""
+    first = texts.FIRST_BYTES
+    differ = part ^ text
+    same = np.zeros(len(part), dtype=np.int64)
+    for k in range(1, GRAM + 1):
+        same += (differ & first[k]) == 0
+    replaced = differ & first[size] & ~first[np.minimum(same + 1, GRAM)]
+    rest = first[np.maximum(size - 1, 0)] & ~first[same]
+    removed = ((part >> np.uint64(8)) ^ text) & rest
+    added = ((text >> np.uint64(8)) ^ part) & rest
+    return ((differ & first[size]) == 0) | ((edits > 0) & ((replaced == 0) | (removed == 0) | (added == 0)))
 
 
 def _plain(found: texts.Words) -> np.ndarray:
-    """The lower-case bytes with all white space as spaces, and spare bytes at the end."""
-    data = found.data[8:-8].copy()
+    """The lower-case bytes with all white space as spaces, and eight zero bytes before and after them."""
+    data = found.data.copy()
     data[(data >= 9) & (data <= 13)] = 32
-    return np.append(data, np.zeros(STEPS + 1, dtype=np.uint8))
-
-
-def anchors(found: texts.Words) -> np.ndarray:
-    """Starts of words that have the smallest hash of some ``ANCHOR_WORDS`` consecutive words."""
-    h, n = found.hash, ANCHOR_WORDS
-    if len(h) < n:
-        return found.start
-    least = np.lib.stride_tricks.sliding_window_view(h, n).min(axis=1)
-    reach = np.concatenate([np.zeros(n - 1, np.uint64), least, np.zeros(n - 1, np.uint64)])
-    return found.start[np.lib.stride_tricks.sliding_window_view(reach, n).max(axis=1) == h]
+    return data
 
 
 def least_edits(item: bytes, window: bytes) -> int:
@@ -103,49 +89,76 @@ def least_edits(item: bytes, window: bytes) -> int:
     return best
 
 
-class _Items:
-    """Keys of benchmark items, ready to look up."""
+class Items:
+    """Benchmark items, ready to be looked up in documents."""
 
-    def __init__(self, ids: list, item_texts: list[str], repeats: int):
-        self.ids, self.repeats, self.text = ids, repeats, []
-        keys, owner, offset = [], [], []
+    def __init__(self, ids: list, item_texts: list[str], most_edits: float):
+        self.ids, self.text, self.slack = ids, [], []
+        rows = []
         for i, text in enumerate(item_texts):
             raw = np.frombuffer(text.encode(), dtype=np.uint8)
             found = texts.words(raw, np.array([0, len(raw)]))
-            self.text.append(_plain(found)[: len(raw)].tobytes())
-            begins = found.start[found.start <= max(found.start[0], len(raw) - LEAST_TAIL)] if len(found.start) else found.start
-            made = walk_keys(_plain(found), begins, repeats)
-            keys.append(made.ravel())
-            owner.append(np.full(made.size, i))
-            offset.append(np.tile(begins, repeats))
-        self.keys = np.concatenate([np.zeros(0, np.uint64), *keys])
-        order = np.argsort(self.keys)
-        self.keys = self.keys[order]
-        self.owner = np.concatenate([np.zeros(0, int), *owner])[order]
-        self.offset = np.concatenate([np.zeros(0, int), *offset])[order]
-        self.filled = np.zeros(1 << 22, dtype=bool)
-        self.filled[self.keys >> np.uint64(42)] = True
-
-    def hits(self, data: np.ndarray, start: np.ndarray) -> Iterator[tuple[int, int, int]]:
-        """(start, item, offset in the item) of every common key."""
-        for keys in walk_keys(data, start, self.repeats):
-            likely = np.flatnonzero(self.filled[keys >> np.uint64(42)])
-            low = np.searchsorted(self.keys, keys[likely], side="left")
-            high = np.searchsorted(self.keys, keys[likely], side="right")
-            for k in np.flatnonzero(high > low):
-                for at in range(low[k], high[k]):
-                    yield int(start[likely[k]]), int(self.owner[at]), int(self.offset[at])
-
-
-def contained_items(
-    docs: DataFrame, items: DataFrame, most_edits: float = 0.1, recall: float = 0.99, id_column: str = "doc_id"
-) -> DataFrame:
-    """Documents and the items they hold with at most ``most_edits`` edits per byte.
+            plain = _plain(found)[8:-8].tobytes()
+            self.text.append(plain)
+            self.slack.append(int(most_edits * len(plain)))
+            for start, end, far, edits in seeds(len(plain), self.slack[i]) if len(found.start) else ():
+                beside = plain[end:far] if far >= end else plain[far:start][::-1]
+                gram = int.from_bytes(plain[start:end], "little")
+                rows.append((end - start, gram, i, start, int.from_bytes(beside, "little"), len(beside), far >= end, edits))
+        kinds = (np.int64, np.uint64, np.int64, np.int64, np.uint64, np.int64, bool, np.int64)
+        columns = [np.array(c, dtype=t) for c, t in zip(list(zip(*rows, strict=True)) or [()] * 8, kinds, strict=True)]
+        self.by_size = []
+        for size in np.unique(columns[0]).tolist():
+            chosen = np.flatnonzero(columns[0] == size)
+            chosen = chosen[np.argsort(columns[1][chosen])]
+            grams = columns[1][chosen]
+            filled = np.zeros(1 << 22, dtype=bool)
+            filled[(grams * _SPREAD) >> np.uint64(42)] = True
+            self.by_size.append((size, filled, grams, [c[chosen] for c in columns[2:]]))
+
+    def candidates(self, padded: np.ndarray) -> Iterator[tuple[np.ndarray, np.ndarray, np.ndarray]]:
+        """(place, item, place at which the item would start) wherever a part of an item and what is beside it agree."""
+        eights = texts.eights(padded)
+        for size, filled, grams, columns in self.by_size:
+            keys = eights[8 : len(padded) - 8 - size + 1] & texts.FIRST_BYTES[size]
+            place = np.flatnonzero(filled[(keys * _SPREAD) >> np.uint64(42)])
+            low = np.searchsorted(grams, keys[place], side="left")
+            count = np.searchsorted(grams, keys[place], side="right") - low
+            for part in np.array_split(np.flatnonzero(count), count.sum() // COMPARED_AT_ONCE + 1):
+                n = count[part]
+                row = np.arange(n.sum()) + np.repeat(low[part] - np.cumsum(n) + n, n)
+                at = np.repeat(place[part], n)
+                item, start, beside, length, after, edits = (c[row] for c in columns)
+                text = np.where(after, eights[at + 8 + size], eights[at].byteswap())
+                good = alike(beside, text, length, edits)
+                yield at[good], item[good], (at - start)[good]
+
+    def held(self, data: np.ndarray, offsets: np.ndarray) -> dict[tuple[int, int], int]:
+        """The least edits of every item in each document that holds it, by (document, item)."""
+        padded = _plain(texts.words(data, offsets))
+        best: dict[tuple[int, int], int] = {}
+        for at, items, starts in self.candidates(padded):
+            docs = np.searchsorted(offsets, at, side="right") - 1
+            for doc, item, start in np.unique(np.stack([docs, items, starts], axis=1), axis=0).tolist():
+                text, slack = self.text[item], self.slack[item]
+                if best.get((doc, item)) == 0:
+                    continue
+                low = max(int(offsets[doc]), start - slack)
+                high = min(int(offsets[doc + 1]), start + len(text) + slack)
+                edits = least_edits(text, padded[8 + low : 8 + high].tobytes())
+                if edits <= slack:
+                    best[doc, item] = min(edits, best.get((doc, item), edits))
+        return best
+
+
+def contained_items(docs: DataFrame, items: DataFrame, most_edits: float = 0.1, id_column: str = "doc_id") -> DataFrame:
+    """Documents and the items they hold with at most ``most_edits`` (less than 1) edits per byte.
 
     Returns the document's id, ``item_id``, ``edits`` and ``item_bytes``.  Items are sent to
     the tasks in blocks of ``ITEMS_AT_ONCE``; each block reads the documents once.
     """
-    repeats = repetitions(recall)
+    if not 0 <= most_edits < 1:
+        raise ValueError("most_edits must be at least 0 and less than 1")
     kept = items.filter(F.length(F.trim("text")) > 0).select("item_id", "text")
     blocks = kept.count() // ITEMS_AT_ONCE + 1
     kind = docs.schema[id_column].dataType.simpleString()
@@ -154,7 +167,7 @@ def contained_items(
     for block in range(blocks):
         table = kept.filter(F.pmod(F.xxhash64("item_id", "text"), F.lit(blocks)) == block).toArrow()
         known = docs.sparkSession.sparkContext.broadcast(
-            _Items(table["item_id"].to_pylist(), table["text"].to_pylist(), repeats)
+            Items(table["item_id"].to_pylist(), table["text"].to_pylist(), most_edits)
         )
 
         def search(batches: Iterator[pa.RecordBatch], known=known) -> Iterator[pa.RecordBatch]:
@@ -162,21 +175,7 @@ def contained_items(
             for batch in batches:
                 rows = []
                 for row, data, offsets in texts.chunks(batch["text"]):
-                    words = texts.words(data, offsets)
-                    plain = _plain(words)
-                    best: dict[tuple[int, int], int] = {}
-                    for start, item, offset in index.hits(plain, anchors(words)):
-                        doc = int(np.searchsorted(offsets, start, side="right")) - 1
-                        text = index.text[item]
-                        slack = int(most_edits * len(text))
-                        if best.get((doc, item), slack + 1) == 0:
-                            continue
-                        low = max(int(offsets[doc]), start - offset - slack)
-                        high = min(int(offsets[doc + 1]), start - offset + len(text) + slack)
-                        edits = least_edits(text, plain[low:high].tobytes())
-                        if edits <= slack:
-                            best[doc, item] = min(edits, best.get((doc, item), edits))
-                    rows += [(row + d, index.ids[i], e, len(index.text[i])) for (d, i), e in best.items()]
+                    rows += [(row + d, index.ids[i], e, len(index.text[i])) for (d, i), e in index.held(data, offsets).items()]
                 columns = list(zip(*rows, strict=True)) or [()] * 4
                 yield pa.RecordBatch.from_arrays(
                     [

@@ -37,7 +37,7 @@ def random_table(size: int, seed: int) -> np.ndarray:
 _IS_SPACE = np.isin(np.arange(256), [0x20, *range(0x09, 0x0E)])
 _LOWER = np.arange(256, dtype=np.uint8)
 _LOWER[ord("A") : ord("Z") + 1] += 32
-_FIRST_BYTES = np.array([(1 << 8 * k) - 1 for k in range(9)], dtype=np.uint64)
+FIRST_BYTES = np.array([(1 << 8 * k) - 1 for k in range(9)], dtype=np.uint64)
 _IN_SHINGLE = random_table(SHINGLE_WORDS, 3) | np.uint64(1)
 
 
@@ -71,16 +71,21 @@ class Words(NamedTuple):
 
     def head(self, n: int) -> np.ndarray:
         """The first ``n`` (8 at most) bytes of each word as a number."""
-        return _eight(self.data, self.start) & _FIRST_BYTES[np.minimum(self.end - self.start, n)]
+        return _eight(self.data, self.start) & FIRST_BYTES[np.minimum(self.end - self.start, n)]
 
     def tail(self, n: int) -> np.ndarray:
         """The last ``n`` (8 at most) bytes of each word as a number."""
         return _eight(self.data, self.end - 8) >> (8 * (8 - np.minimum(self.end - self.start, n))).astype(np.uint64)
 
 
+def eights(padded: np.ndarray) -> np.ndarray:
+    """The eight bytes from each byte on, as a number."""
+    return np.ndarray(len(padded) - 7, dtype="<u8", buffer=padded, strides=(1,))
+
+
 def _eight(padded: np.ndarray, at: np.ndarray) -> np.ndarray:
     """The eight bytes from each place on, as a number; places count without the padding."""
-    return np.ndarray(len(padded) - 7, dtype="<u8", buffer=padded, strides=(1,))[at + 8]
+    return eights(padded)[at + 8]
 
 
 def words(data: np.ndarray, offsets: np.ndarray) -> Words:
@@ -100,7 +105,7 @@ def words(data: np.ndarray, offsets: np.ndarray) -> Words:
     rest = np.arange(len(start))
     done = 0
     while len(rest):
-        block = _eight(padded, start[rest] + done) & _FIRST_BYTES[np.minimum(length[rest] - done, 8)]
+        block = _eight(padded, start[rest] + done) & FIRST_BYTES[np.minimum(length[rest] - done, 8)]
         hashes[rest] = mixed(hashes[rest] * np.uint64(0x9E3779B97F4A7C15) ^ block)
         done += 8
         rest = rest[length[rest] > done]
