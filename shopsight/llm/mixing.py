@@ -4,8 +4,9 @@ Each source is cut into blocks of equally many rows.  By proportionate-fair
 scheduling, block ``i`` of a source of weight ``w`` may run from slot ``floor(i / w)``
 on and must run before slot ``ceil((i + 1) / w)``; giving every slot to the released
 block with the earliest deadline keeps each source within one block of its target
-share at every point of the mix.  Weights are whole parts of ``PERIOD`` slots, so the
-schedule repeats and one period, a table of ``PERIOD`` rows, describes all of it.
+share at every point of the mix.  Weights are exact fractions, and the schedule is made
+for the whole mix, slot by slot, and stored in parts of ``SLOTS_AT_ONCE``; the driver
+keeps one entry for each source.
 
 No row is left out.  Sources that are too small for their weight are repeated
 (``epoch`` 1, 2, ...) until the source that lasts longest is used up.
@@ -19,37 +20,63 @@ from __future__ import annotations
 
 import heapq
 import math
+from collections.abc import Iterator, Sequence
 from fractions import Fraction
+from itertools import islice
 
-from pyspark.sql import DataFrame
+import numpy as np
+import pyarrow as pa
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 from pyspark.sql.window import Window
 
-PERIOD = 1000
+from shopsight.operators.joins import small_side
+from shopsight.runtime import new_run_dir
+
 ADDED = ("epoch", "block", "position")
-MAX_SOURCES = 500
 BUCKET_ROWS = 1000
-
-
-def period_schedule(parts: dict[str | None, int]) -> list[tuple[str | None, int, int]]:
-    """(source, index of its block in the period, slot) for one period; parts sum to the period."""
-    period = sum(parts.values())
-    later = []
-    for order, (source, part) in enumerate(parts.items()):
-        for i in range(part):
-            weight = Fraction(part, period)
-            later.append((math.floor(i / weight), math.ceil((i + 1) / weight), order, i, source))
-    later.sort(key=lambda job: job[:4], reverse=True)
-    ready: list[tuple] = []
-    slots = []
-    for slot in range(period):
-        while later and later[-1][0] <= slot:
-            release, deadline, order, i, source = later.pop()
-            heapq.heappush(ready, (deadline, order, i, source))
-        _, _, i, source = heapq.heappop(ready)
-        slots.append((source, i, slot))
-    return slots
+SLOTS_AT_ONCE = 1 << 20
+
+
+def schedule(weights: Sequence[float], blocks: Sequence[int]) -> Iterator[tuple[int, int]]:
+    """(source, block) of every slot, until each source has run its number of blocks."""
+    if min(weights) <= 0:
+        raise ValueError("weights must be positive")
+    exact = [Fraction(w) for w in weights]
+    scale = math.lcm(*(w.denominator for w in exact))
+    parts = [int(w * scale) for w in exact]
+    total = sum(parts)
+    later = [(0, source) for source in range(len(parts))]
+    ready: list[tuple[int, int]] = []
+    done = [0] * len(parts)
+    unfinished = len(parts)
+    slot = 0
+    while unfinished:
+        while later and later[0][0] <= slot:
+            _, source = heapq.heappop(later)
+            heapq.heappush(ready, (-(-(done[source] + 1) * total // parts[source]), source))
+        _, source = heapq.heappop(ready)
+        yield source, done[source]
+        done[source] += 1
+        unfinished -= done[source] == blocks[source]
+        heapq.heappush(later, (done[source] * total // parts[source], source))
+        slot += 1
+
+
+def _stored_schedule(spark: SparkSession, weights: list[float], blocks: list[int]) -> tuple[DataFrame, list[int]]:
+    """The schedule as a table, and how many blocks of each source it holds."""
+    path = new_run_dir(spark, "mix-schedule")
+    run = schedule(weights, blocks)
+    done = np.zeros(len(blocks), dtype=np.int64)
+    first = 0
+    while len(part := np.fromiter(islice(run, SLOTS_AT_ONCE), dtype=[("source", np.int64), ("block", np.int64)])):
+        done += np.bincount(part["source"], minlength=len(done))
+        slots = np.arange(first, first + len(part))
+        table = pa.table({"_number": part["source"].copy(), "_block": part["block"].copy(), "_slot": slots})
+        spark.createDataFrame(table).write.mode("append").parquet(path)
+        first += len(part)
+    return spark.read.schema("_number long, _block long, _slot long").parquet(path), done.tolist()
 
 
 def tempered_weights(rows: dict[str | None, int], exponent: float = 0.7) -> dict[str | None, float]:
@@ -58,20 +85,6 @@ def tempered_weights(rows: dict[str | None, int], exponent: float = 0.7) -> dict
     return {source: n**exponent / total for source, n in rows.items()}
 
 
-def whole_parts(weights: dict[str | None, float], period: int = PERIOD) -> dict[str | None, int]:
-    """Weights as whole parts of a period, at least one each, by largest remainder."""
-    total = sum(weights.values())
-    if not weights or total <= 0 or min(weights.values()) <= 0 or len(weights) > period:
-        raise ValueError("weights must be positive, and sources no more than the slots of a period")
-    spare = period - len(weights)
-    exact = {s: w / total * spare for s, w in weights.items()}
-    parts = {s: 1 + math.floor(x) for s, x in exact.items()}
-    left = period - sum(parts.values())
-    for s in sorted(exact, key=lambda s: exact[s] - math.floor(exact[s]), reverse=True)[:left]:
-        parts[s] += 1
-    return parts
-
-
 def mixed_sources(
     df: DataFrame,
     key: str,
@@ -92,39 +105,28 @@ def mixed_sources(
     if taken := sorted(set(df.columns) & set(ADDED)):
         raise ValueError(f"columns {taken} exist already")
     spark = df.sparkSession
-    counts = df.groupBy(source).count().limit(MAX_SOURCES + 1).collect()
-    if len(counts) > MAX_SOURCES:
-        raise ValueError(f"more than {MAX_SOURCES} sources")
-    rows = {r[source]: r["count"] for r in counts}
+    rows = {r[source]: r["count"] for r in df.groupBy(source).count().collect()}
     if not rows:
         return df.select("*", *(F.lit(None).cast("long").alias(c) for c in ADDED))
     wanted = weights or tempered_weights(rows)
     if missing := set(rows) - set(wanted):
         raise ValueError(f"no weight for sources {sorted(map(str, missing))}")
-    parts = whole_parts({s: wanted[s] for s in rows})
-    # The longest-lasting source runs once; every other source fills as many periods.
-    periods = max(Fraction(n, parts[s] * block_rows) for s, n in rows.items())
+    blocks = [math.ceil(n / block_rows) for n in rows.values()]
+    slots, done = _stored_schedule(spark, [wanted[s] for s in rows], blocks)
+    # A source that runs just once ends with its last row, all others fill their last block.
     plan = spark.createDataFrame(
         [
-            (s, n, parts[s], max(n, math.ceil(periods * parts[s] * block_rows)), math.ceil(n / BUCKET_ROWS))
-            for s, n in rows.items()
+            (s, i, n, n if done[i] == blocks[i] else done[i] * block_rows, math.ceil(n / BUCKET_ROWS))
+            for i, (s, n) in enumerate(rows.items())
         ],
         T.StructType([
             T.StructField("_source", df.schema[source].dataType),
+            T.StructField("_number", T.LongType()),
             T.StructField("_rows", T.LongType()),
-            T.StructField("_parts", T.LongType()),
             T.StructField("_wanted", T.LongType()),
             T.StructField("_buckets", T.LongType()),
         ]),
     )
-    slots = spark.createDataFrame(
-        period_schedule(parts),
-        T.StructType([
-            T.StructField("_source", df.schema[source].dataType),
-            T.StructField("_index", T.LongType()),
-            T.StructField("_slot", T.LongType()),
-        ]),
-    )
     dealt = (
         df.withColumn("_order", F.xxhash64(F.lit(seed), F.col(key)))
         .join(F.broadcast(plan), F.col(source).eqNullSafe(F.col("_source")))
@@ -144,11 +146,11 @@ def mixed_sources(
     epochs = F.floor((F.col("_wanted") - 1 - F.col("_nth")) / F.col("_rows"))
     repeated = numbered.withColumn("epoch", F.explode(F.sequence(F.lit(0).cast("long"), epochs)))
     at = F.col("_nth") + F.col("epoch") * F.col("_rows")
-    placed = repeated.withColumn("block", F.floor(at / block_rows)).join(
-        F.broadcast(slots),
-        F.col(source).eqNullSafe(F.col("_source")) & (F.pmod("block", F.col("_parts")) == F.col("_index")),
+    placed = (
+        repeated.withColumn("block", F.floor(at / block_rows))
+        .withColumnRenamed("_number", "_of")
+        .join(small_side(slots), (F.col("_of") == F.col("_number")) & (F.col("block") == F.col("_block")))
     )
-    slot = F.floor(F.col("block") / F.col("_parts")) * PERIOD + F.col("_slot")
-    return placed.withColumn("position", slot * block_rows + F.pmod(at, F.lit(block_rows))).select(
+    return placed.withColumn("position", F.col("_slot") * block_rows + F.pmod(at, F.lit(block_rows))).select(
         *df.columns, *ADDED
     )

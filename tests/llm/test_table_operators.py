@@ -71,12 +71,25 @@ def test_archive_round_trip(spark, tmp_path):
         assert got[page_id].payload == (None if page_id in (1, 2) else body)
 
 
-def test_schedule_stays_within_one_block():
-    parts = mixing.whole_parts({"a": 0.61, "b": 0.3, "c": 0.08, None: 0.01})
-    done = Counter()
-    for source, _, slot in mixing.period_schedule(parts):
+@pytest.mark.parametrize("weights", [[0.61, 0.3, 0.08, 0.01], [0.5] + [0.5 / 600] * 600, [0.203] + [0.797 / 19] * 19])
+def test_schedule_stays_within_one_block(weights):
+    target = np.array(weights) / sum(weights)
+    blocks = [math.ceil(5000 * w) for w in target]
+    done = np.zeros(len(weights), dtype=int)
+    for slot, (source, block) in enumerate(mixing.schedule(weights, blocks)):
+        assert block == done[source]
         done[source] += 1
-        assert all(abs(done[s] - part * (slot + 1) / mixing.PERIOD) < 1 for s, part in parts.items())
+        assert (abs(done - target * (slot + 1)) < 1 + 1e-9).all()
+    assert (done >= blocks).all()
+
+
+def test_mix_of_many_sources_keeps_weights(spark):
+    rows = [(i, i % 600 if i % 2 else -1) for i in range(6000)]
+    df = spark.createDataFrame(rows, "id long, source long")
+    weights = {-1: 0.5} | {s: 0.5 / 300 for s in range(1, 600, 2)}
+    mix = mixing.mixed_sources(df, "id", weights=weights, block_rows=2).toPandas()
+    assert set(mix.id) == set(range(6000))
+    assert abs((mix.source == -1).sum() - len(mix) / 2) <= 2
 
 
 def test_mix_keeps_every_row_and_meets_weights(spark):
