@@ -37,7 +37,8 @@ ASSIGNED = re.compile(
 )
 ACCESS_KEY = re.compile(r"AKIA[A-Z0-9]{12,}")
 HEX = re.compile(r"[0-9a-f]{32,}")
-LONG_TOKEN = re.compile(r"(?<![A-Za-z0-9+/_=-])[A-Za-z0-9+/_=-]{20,}")
+# An equals sign parts a name from its value, except as padding at the end.
+LONG_TOKEN = re.compile(r"(?<![A-Za-z0-9+/_-])[A-Za-z0-9+/_-]{20,}(?:=+(?![A-Za-z0-9+/_=-]))?")
 
 ENCODINGS = {
     "hex": string.digits + "abcdef",
@@ -133,7 +134,7 @@ def scanned(docs: DataFrame, id_column: str = "doc_id") -> DataFrame:
         found = []
         for m in LONG_TOKEN.finditer(text):
             token = m[0].rstrip("=")
-            if len(token) < 20 or (encoding := inferred_encoding(token)) is None:
+            if (encoding := inferred_encoding(token)) is None:
                 continue
             gain, mean, deviation = models[encoding]
             z = (sum(gain[c] for c in token) - len(token) * mean) / (deviation * math.sqrt(len(token)))
