@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from shopsight.llm import cap_join, decontaminate, mixing, quality, repeats, secrets, sharding, shingle_join, warc
+from shopsight.llm import cap_join, decontaminate, divergence, mixing, quality, repeats, secrets, sharding, shingle_join, warc
 from shopsight.llm.stored import stored
 from shopsight.runtime import new_run_dir, table_path
 
@@ -109,3 +109,8 @@ def documents_without_repeats(spark: SparkSession, data_dir: str) -> DataFrame:
     found = repeats.without_repeats(spark.read.parquet(table_path(data_dir, "documents")))
     kept = F.when(F.col("kept").isNull(), F.col("sha256")).otherwise(F.sha2("kept", 256))
     return found.select("doc_id", "n_bytes", "n_removed", "n_spans", kept.alias("kept_sha256"))
+
+
+def source_vocabulary_audit(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Distances between the sources of each language, and the terms that set each source apart."""
+    return divergence.source_divergence(spark.read.parquet(table_path(data_dir, "documents")))
