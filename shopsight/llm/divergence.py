@@ -33,8 +33,9 @@ BLOCK_TERMS = 50_000
 #: Bytes of transducers that are sent to all tasks at once; a larger vocabulary takes several passes.
 PASS_BYTES = 64 << 20
 #: Frequencies compared at once by one task.
-GRID_CELLS = 500_000
-MOST_COUNTERS = 500_000
+GRID_CELLS = 100_000
+#: Counters that a task holds before it passes them on.
+MOST_COUNTERS = 1_000_000
 SCALE = 1_000_000_000
 SMOOTHING = 5
 
@@ -130,21 +131,21 @@ def kept_terms(docs: DataFrame, least_docs: int = 30) -> DataFrame:
     """``lang`` and ``term`` (bytes) of all terms that ``least_docs`` documents of the language hold."""
 
     def found(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        held: Counter[tuple[str, bytes]] = Counter()
+        held: dict[str, Counter[bytes]] = defaultdict(Counter)
 
-        def flushed() -> pa.RecordBatch:
-            langs, terms = pa.array([k[0] for k in held], pa.string()), pa.array([k[1] for k in held], pa.binary())
-            rows = pa.RecordBatch.from_arrays([langs, terms, pa.array(held.values(), pa.int64())], ["lang", "term", "docs"])
+        def flushed() -> Iterator[pa.RecordBatch]:
+            for lang, terms in held.items():
+                columns = [pa.repeat(lang, len(terms)), pa.array(terms.keys(), pa.binary()), pa.array(terms.values(), pa.int64())]
+                yield pa.RecordBatch.from_arrays(columns, ["lang", "term", "docs"])
             held.clear()
-            return rows
 
         for batch in batches:
             texts = pc.ascii_lower(batch["text"]).cast(pa.binary())
-            for lang, text in zip(batch["lang"].to_pylist(), texts, strict=True):
-                held.update((lang, term) for term in set(_TERM.findall(text.as_py())))
-                if len(held) > MOST_COUNTERS:
-                    yield flushed()
-        yield flushed()
+            for lang, text in zip(batch["lang"].to_pylist(), texts.to_pylist(), strict=True):
+                held[lang].update(set(_TERM.findall(text)))
+            if sum(map(len, held.values())) > MOST_COUNTERS:
+                yield from flushed()
+        yield from flushed()
 
     partial = docs.select("lang", "text").mapInArrow(found, "lang string, term binary, docs long")
     return partial.groupBy("lang", "term").agg(F.sum("docs").alias("docs")).filter(F.col("docs") >= least_docs).select("lang", "term")
@@ -189,35 +190,36 @@ def _recounted(docs: DataFrame, blocks: list) -> DataFrame:
         firsts = {lang: [first for first, _, _ in parts] for lang, parts in packed.items()}
         counts: dict[tuple[str, str], Counter[bytes]] = defaultdict(Counter)
 
+        def places(lang: str) -> dict[bytes, int]:
+            """Ordinals of all terms that texts of the language hold just now."""
+            found = {}
+            for term in set().union(*(terms for (of, _), terms in counts.items() if of == lang)):
+                block = bisect_right(firsts[lang], term) - 1
+                if block >= 0:
+                    base, automaton = read[lang][block]
+                    place = automaton.ordinal(term)
+                    if place >= 0:
+                        found[term] = base + place
+            return found
+
         def flushed() -> Iterator[pa.RecordBatch]:
+            ordinals = {lang: places(lang) for lang in packed}
             for (lang, source), terms in counts.items():
-                ordinals, numbers = [], []
-                for term, n in terms.items():
-                    block = bisect_right(firsts[lang], term) - 1
-                    if block >= 0:
-                        base, automaton = read[lang][block]
-                        place = automaton.ordinal(term)
-                        if place >= 0:
-                            ordinals.append(base + place)
-                            numbers.append(n)
+                rows = [(ordinals[lang][term], n) for term, n in terms.items() if term in ordinals[lang]]
+                columns = np.array(rows, dtype=np.int64).reshape(-1, 2).T
                 yield pa.RecordBatch.from_arrays(
-                    [pa.repeat(lang, len(ordinals)), pa.repeat(source, len(ordinals)), pa.array(ordinals, pa.int64()), pa.array(numbers, pa.int64())],
+                    [pa.repeat(lang, len(rows)), pa.repeat(source, len(rows)), pa.array(columns[0]), pa.array(columns[1])],
                     ["lang", "source", "ordinal", "n"],
                 )
             counts.clear()
 
-        size = 0
         for batch in batches:
             texts = pc.ascii_lower(batch["text"]).cast(pa.binary())
-            for lang, source, text in zip(batch["lang"].to_pylist(), batch["source"].to_pylist(), texts, strict=True):
+            for lang, source, text in zip(batch["lang"].to_pylist(), batch["source"].to_pylist(), texts.to_pylist(), strict=True):
                 if lang in packed:
-                    group = counts[lang, source]
-                    size -= len(group)
-                    group.update(_TERM.findall(text.as_py()))
-                    size += len(group)
-                    if size > MOST_COUNTERS:
-                        yield from flushed()
-                        size = 0
+                    counts[lang, source].update(_TERM.findall(text))
+            if sum(map(len, counts.values())) > MOST_COUNTERS:
+                yield from flushed()
         yield from flushed()
 
     return docs.select("lang", "source", "text").mapInArrow(counted, "lang string, source string, ordinal long, n long")
