@@ -287,7 +287,8 @@ def source_divergence(docs: DataFrame, least_docs: int = 30, most_terms: int = 5
     sizes = terms.groupBy("lang").agg(F.count("*").alias("size"))
     totals = counts.groupBy("lang", "source").agg(F.sum("n").alias("total"))
     groups = docs.select("lang", "source").distinct().join(sizes, "lang", "left").join(totals, ["lang", "source"], "left")
-    groups = groups.withColumn("sources", F.count("*").over(Window.partitionBy("lang"))).fillna(0, ["size", "total"])
+    in_lang = Window.partitionBy("lang")
+    groups = groups.fillna(0, ["size", "total"]).withColumns({"sources": F.count("*").over(in_lang), "lang_total": F.sum("total").over(in_lang)})
     columns = F.greatest(F.lit(1), F.floor(GRID_CELLS / F.col("sources")))
     absent = F.when(F.col("size") > 0, _frequency("0", "total", "size")).otherwise(0)
     groups = stored(groups.withColumn("width", columns).withColumn("absent", absent), "sources")
@@ -309,10 +310,9 @@ def source_divergence(docs: DataFrame, least_docs: int = 30, most_terms: int = 5
     by_value = Window.partitionBy("lang", "source").orderBy(F.desc("value"), "item")
     pairs = pairs.select("lang", "source", F.lit("pair").alias("part"), "item", "value", F.row_number().over(by_value).alias("rank"))
 
-    in_langs = totals.groupBy("lang").agg(F.sum("total").alias("lang_total"))
     above = F.col("frequency") - _frequency("in_lang", "lang_total", "size")
     by_value = Window.partitionBy("lang", "source").orderBy(F.desc("value"), "ordinal")
-    top = used.join(in_langs, "lang").withColumn("value", above).filter("value > 0").select("lang", "source", "ordinal", "value")
+    top = used.withColumn("value", above).filter("value > 0").select("lang", "source", "ordinal", "value")
     top = top.withColumn("rank", F.row_number().over(by_value)).filter(F.col("rank") <= most_terms)
     named = top.join(terms, ["lang", "ordinal"])
     return pairs.union(named.select("lang", "source", F.lit("term"), F.col("term").cast("string"), "value", "rank"))
