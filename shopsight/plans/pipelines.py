@@ -28,7 +28,7 @@ from shopsight.plans.incremental import (
 )
 from shopsight.runtime import new_run_dir, stored_dir
 from shopsight.sources.events import flatten_events, read_event_table, with_event_param
-from shopsight.sources.files import export_csv, read_result_csv, read_snapshot, write_snapshot
+from shopsight.sources.files import SnapshotWriter, export_csv, read_result_csv, read_snapshot, write_snapshot
 
 SESSION_COLUMNS = [f.name for f in SESSIONS.fields]
 FLAT_COLUMNS = [f.name for f in FLAT_EVENTS.fields]
@@ -104,18 +104,13 @@ def result_snapshot(spark: SparkSession, data_dir: str, snapshot_dir: str | None
     session table as stored.
     """
     prepare(spark)
-    sessions = session_table(flatten_events(read_event_table(spark, data_dir, EVENTS_TABLE)))
-    run = new_run_dir(spark, "result_snapshot")
-    write_partitioned(sessions, f"{run}/sessions")
-    shared = read_partitioned(spark, f"{run}/sessions", SESSIONS, SESSION_COLUMNS)
-    tables = {
-        "sessions": shared,
-        "overall_funnel_report": funnel.overall_funnel(shared),
-        "weekly_retention_report": cohorts.weekly_retention(shared),
-    }
-    root = snapshot_dir or stored_dir(spark, "result_snapshot", data_dir)
-    version = write_snapshot(tables, root, partition_by={"sessions": ["event_date"]})
-    return read_snapshot(spark, root, "sessions", version).select(*SESSION_COLUMNS)
+    snapshot = SnapshotWriter(spark, snapshot_dir or stored_dir(spark, "result_snapshot", data_dir))
+    built = session_table(flatten_events(read_event_table(spark, data_dir, EVENTS_TABLE)))
+    sessions = snapshot.store("sessions", built.select(*SESSION_COLUMNS), ["event_date"])
+    snapshot.store("overall_funnel_report", funnel.overall_funnel(sessions))
+    snapshot.store("weekly_retention_report", cohorts.weekly_retention(sessions))
+    snapshot.commit()
+    return sessions
 
 
 def dashboard_refresh(spark: SparkSession, data_dir: str, snapshot_dir: str | None = None) -> DataFrame:

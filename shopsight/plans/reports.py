@@ -18,10 +18,13 @@ from shopsight.operators import (
     approx,
     behaviour,
     cohorts,
+    customers,
     dashboard,
     funnel,
     gaps,
+    paths,
     quality,
+    recommendations,
     segments,
     sequence,
     transactions,
@@ -477,3 +480,26 @@ def cohort_retention_by_channel(spark: SparkSession, data_dir: str) -> DataFrame
     return cohorts.weekly_retention_by_first(sessions_of(spark, data_dir), firsts, "first_channel_group").select(
         "cohort_week", "first_channel_group", "week_number", "users", "initial_users", "weekly_retention"
     )
+
+
+# --- customers and journeys --------------------------------------------------------
+
+
+def customer_value_scores(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every buyer scored from 1 to 5 by recency, frequency and value of purchases."""
+    return customers.customer_value_scores(_raw(spark, data_dir))
+
+
+def cart_reminder_list(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Products that visitors left in their carts without buying afterwards."""
+    return customers.cart_reminders(_raw(spark, data_dir))
+
+
+def product_recommendations(spark: SparkSession, data_dir: str) -> DataFrame:
+    """For each product, the ten products that most share its viewers."""
+    return recommendations.product_recommendations(_raw(spark, data_dir))
+
+
+def frequent_event_paths(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Event sequences that a twentieth of all sessions follow, and how often these purchase."""
+    return paths.frequent_paths(flat_events(spark, data_dir))

@@ -70,35 +70,48 @@ def read_result_csv(
     )
 
 
-def write_snapshot(
-    tables: Mapping[str, DataFrame],
-    root: str,
-    partition_by: Mapping[str, Iterable[str]] | None = None,
-) -> str:
+class SnapshotWriter:
+    """A snapshot under ``root`` that is written table by table and shown when complete.
+
+    Each stored table can be read at once, so tables derived from it need not compute it again.
+    """
+
+    def __init__(self, spark: SparkSession, root: str):
+        self.spark, self.version = spark, run_id()
+        self._base = f"{root.rstrip('/')}/{self.version}"
+        self._tables: list[str] = []
+
+    def store(self, name: str, df: DataFrame, partition_by: Iterable[str] = ()) -> DataFrame:
+        """Write a table under its name, partitioned by some columns, and return it as stored."""
+        columns = list(partition_by)
+        writer = (df.hint("rebalance", *map(F.col, columns)) if columns else df).write.mode("errorifexists")
+        if columns:
+            writer = writer.partitionBy(*columns)
+        writer.parquet(f"{self._base}/{name}")
+        self._tables.append(name)
+        return self.spark.read.schema(df.schema).parquet(f"{self._base}/{name}").select(*df.columns)
+
+    def commit(self) -> str:
+        """Let readers see all stored tables instead of those before; returns the version's name."""
+        schema = T.StructType(
+            [T.StructField("version", T.StringType()), T.StructField("tables", T.ArrayType(T.StringType()))]
+        )
+        marker = self.spark.createDataFrame([(self.version, sorted(self._tables))], schema)
+        marker.coalesce(1).write.mode("errorifexists").parquet(f"{self._base}/{COMMIT_MARKER}")
+        return self.version
+
+
+def write_snapshot(tables: Mapping[str, DataFrame], root: str) -> str:
     """Store a full copy of each table under ``root``, replacing the visible snapshot.
 
-    Returns the new version name.  Tables are written as Parquet, each under its
-    own name; ``partition_by`` maps a table name to its partition columns.
+    Returns the new version name.  Tables are written as Parquet, each under its own name.
     """
     if not tables:
         raise ValueError("a snapshot needs at least one table")
-    version = run_id()
-    base = f"{root.rstrip('/')}/{version}"
-    spark = next(iter(tables.values())).sparkSession
+    writer = SnapshotWriter(next(iter(tables.values())).sparkSession, root)
     for name, df in tables.items():
-        cols = list((partition_by or {}).get(name, ()))
-        writer = (df.hint("rebalance", *map(F.col, cols)) if cols else df).write.mode("errorifexists")
-        if cols:
-            writer = writer.partitionBy(*cols)
-        writer.parquet(f"{base}/{name}")
-    marker = spark.createDataFrame(
-        [(version, sorted(tables))],
-        T.StructType(
-            [T.StructField("version", T.StringType()), T.StructField("tables", T.ArrayType(T.StringType()))]
-        ),
-    )
-    marker.coalesce(1).write.mode("errorifexists").parquet(f"{base}/{COMMIT_MARKER}")
-    return version
+        writer.store(name, df)
+    return writer.commit()
 
 
 def latest_snapshot_version(spark: SparkSession, root: str) -> str | None:
@@ -120,3 +133,13 @@ def read_snapshot(spark: SparkSession, root: str, name: str, version: str | None
         raise FileNotFoundError(f"no committed snapshot under {root}")
     path = f"{root.rstrip('/')}/{version}/{name}"
     return spark.read.parquet(path)
+
+
+def snapshot_tables(spark: SparkSession, root: str) -> dict[str, DataFrame]:
+    """All tables of the newest committed snapshot under ``root`` by name."""
+    version = latest_snapshot_version(spark, root)
+    if version is None:
+        raise FileNotFoundError(f"no committed snapshot under {root}")
+    base = f"{root.rstrip('/')}/{version}"
+    names = spark.read.parquet(f"{base}/{COMMIT_MARKER}").first()["tables"]
+    return {name: spark.read.parquet(f"{base}/{name}") for name in names}

@@ -11,6 +11,7 @@ from pyspark.sql import types as T
 from shopsight.functions.schema import RAW_EVENTS, SESSIONS
 from shopsight.sources.events import read_event_table
 from shopsight.sources.files import (
+    SnapshotWriter,
     export_csv,
     latest_snapshot_version,
     read_result_csv,
@@ -81,6 +82,8 @@ def test_partitioned_snapshot_round_trip(spark):
             ]
         ),
     )
-    write_snapshot({"s": df}, root, partition_by={"s": ["event_date"]})
+    writer = SnapshotWriter(spark, root)
+    writer.store("s", df, ["event_date"])
+    writer.commit()
     back = read_snapshot(spark, root, "s").select("key", "event_date", "n")
     assert sorted(map(tuple, back.collect()), key=str) == sorted(map(tuple, df.collect()), key=str)
