@@ -271,8 +271,10 @@ def _repeats(cut: DataFrame, length: int) -> DataFrame:
         row, low, high = (pa.array(c, pa.int64()) for c in list(zip(*rows, strict=True)) or [()] * 3)
         return pa.table({"document": table["document"].take(row), "low": low, "high": high})
 
-    # Dealt out by pair of blocks: otherwise the join above leaves a whole part in one task.
-    return pairs.repartition("part", "i", "j").groupBy("part", "i", "j").applyInArrow(indexed, "document string, low long, high long")
+    # Dealt out by pair of blocks, as the join above leaves a whole part in one task.  The number
+    # of tasks is given because indexing takes far longer than the few bytes of a task suggest.
+    tasks = int(cut.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    return pairs.repartition(tasks, "part", "i", "j").groupBy("part", "i", "j").applyInArrow(indexed, "document string, low long, high long")
 
 
 def without_repeats(docs: DataFrame, length: int = 400) -> DataFrame:
