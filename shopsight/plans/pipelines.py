@@ -9,11 +9,19 @@ once it is stored.
 
 from __future__ import annotations
 
+import datetime as dt
+import secrets
+
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from shopsight.functions.schema import FLAT_EVENTS, SESSIONS
-from shopsight.operators import cohorts, dashboard, funnel
+from shopsight.functions.exprs import MICROS_PER_DAY
+from shopsight.functions.schema import FLAT_EVENTS, SESSION_READ_SCHEMA, SESSIONS
+from shopsight.operators import cohorts, dashboard, funnel, rates, star, users
+from shopsight.operators.anonymous import TRAITS, anonymised_events
+from shopsight.operators.automation import automated_users, traffic_by_date
+from shopsight.operators.joins import small_side
 from shopsight.operators.sessions import session_table
 from shopsight.plans.common import EVENTS_TABLE, INTRADAY_TABLE, prepare
 from shopsight.plans.incremental import (
@@ -29,9 +37,11 @@ from shopsight.plans.incremental import (
 from shopsight.runtime import new_run_dir, stored_dir
 from shopsight.sources.events import flatten_events, read_event_table, with_event_param
 from shopsight.sources.files import SnapshotWriter, export_csv, read_result_csv, read_snapshot, write_snapshot
+from shopsight.sources.tables import read_channel_groups, read_users
 
 SESSION_COLUMNS = [f.name for f in SESSIONS.fields]
 FLAT_COLUMNS = [f.name for f in FLAT_EVENTS.fields]
+EPOCH = dt.date(1970, 1, 1)
 
 
 def write_partitioned(df: DataFrame, path: str, by: str = "event_date") -> None:
@@ -217,3 +227,78 @@ def incremental_session_refresh(
         ]
         refresh_sessions(spark, parts[0].unionByName(parts[1]), state)
     return stored_sessions(spark, state)
+
+
+def rates_by_any_dimensions(spark: SparkSession, data_dir: str, summary_dir: str | None = None) -> DataFrame:
+    """Session rates over trailing four weeks for every choice of dimensions, from stored daily summaries.
+
+    ``summary_dir`` (default: a new folder) holds the summaries.  A run adds those of the UTC dates
+    after the newest one stored, and reads only these dates' events; earlier dates count as final.
+    """
+    prepare(spark)
+    path = summary_dir or new_run_dir(spark, "rates_by_any_dimensions")
+    raw = read_event_table(spark, data_dir, EVENTS_TABLE, SESSION_READ_SCHEMA)
+    if summary_dir and (newest := _newest_summary(spark, path)):
+        raw = raw.where(F.col("event_timestamp") >= ((newest - EPOCH).days + 1) * MICROS_PER_DAY)
+    rates.daily_summaries(session_table(flatten_events(raw))).write.mode("append").parquet(path)
+    return rates.trailing_rates(spark.read.parquet(path))
+
+
+def _newest_summary(spark: SparkSession, path: str) -> dt.date | None:
+    """The latest summarised date, None before the first run."""
+    try:
+        return spark.read.parquet(path).agg(F.max("event_date")).first()[0]
+    except AnalysisException as exc:
+        if exc.getCondition() == "PATH_NOT_FOUND":
+            return None
+        raise
+
+
+def human_traffic_log(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Store the event log and sessions of people apart from the events of automated browsers; count all by date."""
+    prepare(spark)
+    flat = flatten_events(read_event_table(spark, data_dir, EVENTS_TABLE))
+    run = new_run_dir(spark, "human_traffic_log")
+    automated_users(flat).write.mode("errorifexists").parquet(f"{run}/automated_users")
+    robots = small_side(spark.read.parquet(f"{run}/automated_users"))
+    write_partitioned(flat.join(robots, "user_pseudo_id", "left_anti").select(*FLAT_COLUMNS), f"{run}/events")
+    human = spark.read.schema(FLAT_EVENTS).parquet(f"{run}/events")
+    automated = flat.join(robots, "user_pseudo_id", "left_semi").select(*FLAT_COLUMNS)
+    automated.write.mode("errorifexists").parquet(f"{run}/automated_events")
+    session_table(human).write.mode("errorifexists").parquet(f"{run}/sessions")
+    return traffic_by_date(
+        human, spark.read.parquet(f"{run}/automated_events"), spark.read.schema(SESSIONS).parquet(f"{run}/sessions")
+    )
+
+
+def purchase_star_schema(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Publish purchases as facts with user, channel and date dimensions; return them with profiles."""
+    prepare(spark)
+    raw = read_event_table(spark, data_dir, EVENTS_TABLE)
+    rules = read_channel_groups(spark, data_dir)
+    published = SnapshotWriter(spark, new_run_dir(spark, "purchase_star_schema"))
+    history = users.attribute_history(users.flat_snapshots(read_users(spark, data_dir)))
+    profiles = published.store("users", star.user_dimension(history))
+    first_visits = cohorts.user_first_visits(session_table(flatten_events(raw)))
+    facts = published.store("purchases", star.purchase_facts(raw, first_visits, profiles, rules))
+    published.store("channels", star.channel_dimension(rules))
+    published.store("dates", star.date_dimension(facts))
+    published.commit()
+    return star.purchases_with_profiles({"users": profiles, "purchases": facts})
+
+
+def anonymised_event_log(spark: SparkSession, data_dir: str, least: int = 20) -> DataFrame:
+    """Write an event log in which every combination of traits is shared by at least ``least`` visitors.
+
+    Fails if the written log holds a rarer one.
+    """
+    prepare(spark)
+    traits = {"country": F.col("geo.country"), "language": F.col("device.language")}
+    events = flatten_events(read_event_table(spark, data_dir, EVENTS_TABLE), extra=traits)
+    path = new_run_dir(spark, "anonymised_event_log") + "/events"
+    anonymised_events(events, secrets.token_hex(32), least).write.mode("errorifexists").parquet(path)
+    shared = spark.read.parquet(path)
+    rare = shared.select("visitor", *TRAITS).distinct().groupBy(*TRAITS).count().where(F.col("count") < least)
+    if not rare.isEmpty():
+        raise RuntimeError(f"{path} holds a combination of traits of fewer than {least} visitors")
+    return shared

@@ -16,6 +16,7 @@ from pyspark.sql import functions as F
 from shopsight.functions.schema import STAGES
 from shopsight.operators import (
     approx,
+    attribution,
     behaviour,
     cohorts,
     customers,
@@ -25,14 +26,17 @@ from shopsight.operators import (
     paths,
     quality,
     recommendations,
+    returning,
     segments,
     sequence,
+    shifts,
+    significance,
     transactions,
     users,
 )
 from shopsight.operators.sessions import funnel_totals as _funnel_totals
 from shopsight.plans.common import flat_events, publish_csv, sessions_of
-from shopsight.runtime import stored_dir
+from shopsight.runtime import new_run_dir
 from shopsight.sources.files import latest_snapshot_version, read_snapshot, write_snapshot
 from shopsight.sources.tables import read_channel_groups
 
@@ -345,38 +349,39 @@ def _users(spark: SparkSession, data_dir: str) -> DataFrame:
 def _merge_snapshots(
     spark: SparkSession, data_dir: str, root: str, merge: Callable[[DataFrame | None, DataFrame], DataFrame], date: str
 ) -> DataFrame:
-    """Merge the user snapshots newer than any date in the table stored at ``root`` into it.
+    """Merge the user snapshots from the newest date in the table stored at ``root`` on into it.
 
-    ``date`` is the table's column with the date of its snapshots.  The merged table
-    replaces the stored one once complete; without newer snapshots nothing is written.
+    ``date`` is the table's column with the date of its snapshots.  That date is taken in again, as
+    rows may still have come; earlier ones are final.  The merged table replaces the stored one once
+    complete.
     """
     snapshots, stored = _users(spark, data_dir), None
     if latest_snapshot_version(spark, root):
         stored = read_snapshot(spark, root, "users")
         newest = stored.agg(F.max(date)).first()[0]
         if newest is not None:
-            snapshots = snapshots.where(F.col("snapshot_date") > F.lit(newest))
-        if snapshots.isEmpty():
-            return stored
+            snapshots = snapshots.where(F.col("snapshot_date") >= F.lit(newest))
     version = write_snapshot({"users": merge(stored, snapshots)}, root)
     return read_snapshot(spark, root, "users", version)
 
 
 def latest_user_profile(spark: SparkSession, data_dir: str, dimension_dir: str | None = None) -> DataFrame:
-    """Current profile per user, kept in a stored dimension that takes in newer snapshots.
+    """Current profile per user, as a stored dimension.
 
-    The dimension lives in ``dimension_dir`` (default: the job's fixed folder).
+    With the ``dimension_dir`` of an earlier run its table takes in newer snapshots; by default
+    a new one is built from all snapshots.
     """
-    root = dimension_dir or stored_dir(spark, "latest_user_profile", data_dir)
+    root = dimension_dir or new_run_dir(spark, "latest_user_profile")
     return _merge_snapshots(spark, data_dir, root, users.upsert_profiles, "snapshot_date").select(*users.PROFILE_COLUMNS)
 
 
 def user_attribute_history(spark: SparkSession, data_dir: str, history_dir: str | None = None) -> DataFrame:
-    """Device and country history per user, kept in a stored table that takes in newer snapshots.
+    """Device and country history per user, as a stored table.
 
-    The history lives in ``history_dir`` (default: the job's fixed folder).
+    With the ``history_dir`` of an earlier run its table takes in newer snapshots; by default
+    a new one is built from all snapshots.
     """
-    root = history_dir or stored_dir(spark, "user_attribute_history", data_dir)
+    root = history_dir or new_run_dir(spark, "user_attribute_history")
     return _merge_snapshots(spark, data_dir, root, users.merge_history, "valid_from").select(*users.HISTORY_COLUMNS)
 
 
@@ -503,3 +508,23 @@ def product_recommendations(spark: SparkSession, data_dir: str) -> DataFrame:
 def frequent_event_paths(spark: SparkSession, data_dir: str) -> DataFrame:
     """Event sequences that a twentieth of all sessions follow, and how often these purchase."""
     return paths.frequent_paths(flat_events(spark, data_dir))
+
+
+def return_time_curve(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How long users stay away before they come back, per first device."""
+    return returning.return_time_curve(flat_events(spark, data_dir))
+
+
+def conversion_differences(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Differences in conversion and revenue between devices and user types, with bounds of chance."""
+    return significance.conversion_differences(sessions_of(spark, data_dir))
+
+
+def purchase_step_credit(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Purchases credited to the actions on the way to them."""
+    return attribution.purchase_step_credit(flat_events(spark, data_dir))
+
+
+def kpi_shift_alerts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Dates on which daily sessions, purchases or revenue moved to a new level."""
+    return shifts.kpi_shifts(sessions_of(spark, data_dir))

@@ -42,14 +42,20 @@ def test_second_run_replaces_the_visible_copy(spark, sf001, odd_dir, monkeypatch
     assert _rows(files.read_snapshot(spark, root, table).select(*columns)) == second
 
 
-def test_jobs_find_their_own_folder_again(spark, sf001):
-    once, again = (_rows(reports.latest_user_profile(spark, sf001)) for _ in range(2))
-    assert once == again
-    root = reports.stored_dir(spark, "latest_user_profile", sf001)
-    assert _rows(files.read_snapshot(spark, root, "users").select(*reports.users.PROFILE_COLUMNS)) == once
+def test_user_tables_take_in_late_rows_of_the_newest_date(spark, sf001):
+    base, root, history = _folder(), _folder(), _folder()
+    snapshots = spark.read.parquet(os.path.join(sf001, "web_users.parquet"))
+    newest = F.col("snapshot_date") == F.lit(snapshots.agg(F.max("snapshot_date")).first()[0])
+    late = newest & (F.pmod(F.xxhash64("user_pseudo_id"), F.lit(2)) == 0)
+    snapshots.where(~late).write.parquet(f"{base}/early/web_users.parquet")
+    reports.latest_user_profile(spark, f"{base}/early", root)
+    reports.user_attribute_history(spark, f"{base}/early", history)
+    assert snapshots.where(late).count()
+    assert _rows(reports.latest_user_profile(spark, sf001, root)) == _rows(reports.latest_user_profile(spark, sf001))
+    assert _rows(reports.user_attribute_history(spark, sf001, history)) == _rows(reports.user_attribute_history(spark, sf001))
 
 
-def test_user_tables_take_in_newer_snapshots_only(spark, sf001):
+def test_user_tables_take_in_newer_snapshots(spark, sf001):
     base, root, history = _folder(), _folder(), _folder()
     snapshots = spark.read.parquet(os.path.join(sf001, "web_users.parquet"))
     dates = [r[0] for r in snapshots.select("snapshot_date").distinct().orderBy("snapshot_date").collect()]
