@@ -28,6 +28,17 @@ def user_dates(sessions: DataFrame, keep_null_user: bool = False) -> DataFrame:
     )
 
 
+def active_days(events: DataFrame) -> DataFrame:
+    """Flat events summed up by user and UTC date, with the columns that :func:`user_dates` needs.
+
+    Retention and cohort revenue ask for nothing finer, so they can start from these rows instead
+    of the session table and save its shuffle by all session keys.
+    """
+    return events.groupBy(USER, DATE).agg(
+        money("purchase_revenue").alias("revenue"), F.max(flag(F.col("event_name") == F.lit("purchase"))).alias("purchase")
+    )
+
+
 def with_first_visit(visits: DataFrame) -> DataFrame:
     """Add ``first_visit_date``: the user's earliest ``event_date`` (NULL user is one user)."""
     return visits.withColumn("first_visit_date", F.min(DATE).over(Window.partitionBy(USER)))

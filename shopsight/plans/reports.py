@@ -69,25 +69,25 @@ def next_action_report(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def daily_retention_report(spark: SparkSession, data_dir: str) -> DataFrame:
     """Users active N days after their first visit, and their share, for every N."""
-    result = cohorts.daily_retention(sessions_of(spark, data_dir))
+    result = cohorts.daily_retention(cohorts.active_days(flat_events(spark, data_dir)))
     return publish_csv(spark, result, "daily_retention_report", ["days_since_first_visit"])
 
 
 def weekly_retention_report(spark: SparkSession, data_dir: str) -> DataFrame:
     """Weekly cohort retention per first-visit week and week number."""
-    result = cohorts.weekly_retention(sessions_of(spark, data_dir))
+    result = cohorts.weekly_retention(cohorts.active_days(flat_events(spark, data_dir)))
     return publish_csv(spark, result, "weekly_retention_report", ["cohort_week", "week_number"])
 
 
 def cohort_revenue_report(spark: SparkSession, data_dir: str) -> DataFrame:
     """Revenue of each weekly first-visit cohort over all observed time."""
-    result = cohorts.cohort_revenue(sessions_of(spark, data_dir))
+    result = cohorts.cohort_revenue(cohorts.active_days(flat_events(spark, data_dir)))
     return publish_csv(spark, result, "cohort_revenue_report", ["cohort_week"])
 
 
 def early_cohort_revenue_report(spark: SparkSession, data_dir: str) -> DataFrame:
     """Cohort revenue limited to each user's first eight calendar days."""
-    result = cohorts.early_cohort_revenue(sessions_of(spark, data_dir))
+    result = cohorts.early_cohort_revenue(cohorts.active_days(flat_events(spark, data_dir)))
     return publish_csv(spark, result, "early_cohort_revenue_report", ["cohort_week"])
 
 
@@ -143,12 +143,12 @@ def segment_scorecard(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def retention_matrix(spark: SparkSession, data_dir: str) -> DataFrame:
     """Weekly retention as a cohort-by-week matrix, weeks 1 to 13."""
-    return dashboard.retention_matrix(cohorts.weekly_retention(sessions_of(spark, data_dir)))
+    return dashboard.retention_matrix(cohorts.weekly_retention(cohorts.active_days(flat_events(spark, data_dir))))
 
 
 def cohort_value_series(spark: SparkSession, data_dir: str) -> DataFrame:
     """Early cohort value along cohort week."""
-    return dashboard.cohort_value_series(cohorts.early_cohort_revenue(sessions_of(spark, data_dir)))
+    return dashboard.cohort_value_series(cohorts.early_cohort_revenue(cohorts.active_days(flat_events(spark, data_dir))))
 
 
 def session_rate_measures(spark: SparkSession, data_dir: str) -> DataFrame:

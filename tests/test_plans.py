@@ -64,6 +64,18 @@ def test_scans_executed(spark, sf01, build, scans):
     assert not any("items" in line or "geo" in line for line in read)
 
 
+@pytest.mark.parametrize("build", [cohorts.daily_retention, cohorts.weekly_retention, cohorts.cohort_revenue, cohorts.early_cohort_revenue])
+def test_cohorts_shuffle_events_by_user_and_date_only(spark, sf01, build):
+    spark.conf.set("spark.sql.adaptive.enabled", "false")
+    try:
+        plan = _plan(build(cohorts.active_days(flat_events(spark, sf01))))
+    finally:
+        spark.conf.set("spark.sql.adaptive.enabled", "true")
+    # The session id is not even read, and only the first shuffle moves dates.
+    assert not any("event_params" in line for line in plan.splitlines() if line.startswith("ReadSchema"))
+    assert len(re.findall(r"hashpartitioning\([^)]*event_date", plan)) == 1
+
+
 def test_scan_prunes_nested_fields(spark, sf01):
     plan = _plan(funnel.overall_funnel(sessions_of(spark, sf01)))
     read = [line for line in plan.splitlines() if line.startswith("ReadSchema")][0]
