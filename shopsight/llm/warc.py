@@ -10,7 +10,8 @@ Records with equal payloads are stored once: the one with the largest id as a re
 and the others as revisits that refer to it.  Payloads below ``min_shared`` bytes are
 all stored as responses.
 
-Rules for odd rows: a null payload is an empty one; a null address is written as an
+Rules for odd rows: a page without an id is always a response, and so is each row of a
+repeated id that others refer to; a null payload is an empty one; a null address is written as an
 empty header; equal payloads under different addresses still share one response; a
 table without rows gives an archive without records.  Extra columns are ignored.
 """
@@ -36,7 +37,7 @@ URN = "urn:page:"
 DATE = "1970-01-01T00:00:00Z"
 
 
-def _record(page_id: int, url: str | None, payload: bytes, size: int, digest: str, refers_to: int | None) -> bytes:
+def _record(page_id: str | None, url: str | None, payload: bytes, size: int, digest: str, refers_to: str | None) -> bytes:
     """One archive record; a revisit holds the HTTP header only."""
     http = f"HTTP/1.1 200 OK\r\nContent-Type: text/html; charset=utf-8\r\nContent-Length: {size}\r\n\r\n".encode()
     revisit = refers_to is not None
@@ -44,7 +45,7 @@ def _record(page_id: int, url: str | None, payload: bytes, size: int, digest: st
     lines = [
         "WARC/1.1",
         f"WARC-Type: {'revisit' if revisit else 'response'}",
-        f"WARC-Record-ID: <{URN}{page_id}>",
+        f"WARC-Record-ID: <{URN}{page_id or ''}>",
         f"WARC-Date: {DATE}",
         f"WARC-Target-URI: {' '.join((url or '').split())}",
         "Content-Type: application/http; msgtype=response",
@@ -82,11 +83,10 @@ def _compressed(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
 
     for batch in batches:
         frames = []
-        refers = batch["refers_to"].astype("Int64")
         for page_id, url, payload, n, digest, to in zip(
-            batch["page_id"], batch["url"], batch["payload"], batch["payload_bytes"], batch["digest"], refers, strict=True
+            batch["page_id"], batch["url"], batch["payload"], batch["payload_bytes"], batch["digest"], batch["refers_to"], strict=True
         ):
-            record = _record(page_id, url, payload, n, digest, None if to is pd.NA else int(to))
+            record = _record(page_id, url, payload, n, digest, to)
             if compressor:
                 frames.append(compressor.compress(record))
                 continue
@@ -124,7 +124,9 @@ def write_archive(pages: DataFrame, path: str, min_shared: int = 1000, file_byte
         "refers_to", F.when(F.col("stored_as") != F.col("page_id"), F.col("stored_as"))
     )
     sent = marked.withColumn("payload", F.when(F.col("refers_to").isNull(), F.col("payload")).otherwise(F.lit(b"")))
-    files = sent.drop("stored_as").repartition(total // file_bytes + 1, "page_id")
+    # Ids go to Python as text: whole numbers beside nulls would become inexact there.
+    ids = {c: F.col(c).cast("string") for c in ("page_id", "refers_to")}
+    files = sent.drop("stored_as").repartition(total // file_bytes + 1, "page_id").withColumns(ids)
     frames = files.mapInPandas(_compressed, "frame binary")
     frames.select(F.col("frame").cast("string").alias("value")).write.option("lineSep", EMPTY_FRAME).text(path)
 
@@ -160,12 +162,12 @@ def _parsed(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
                 block = rest[: int(fields["Content-Length"])]
                 http, _, payload = block.partition(b"\r\n\r\n")
                 size = int(http.rpartition(b"Content-Length: ")[2])
-                to = fields.get("WARC-Refers-To")
+                page_id, to = (fields.get(f"WARC-{f}", "")[len(URN) + 1 : -1] or None for f in ("Record-ID", "Refers-To"))
                 rows.append((
-                    int(fields["WARC-Record-ID"][len(URN) + 1 : -1]),
+                    page_id,
                     fields["WARC-Target-URI"],
                     fields["WARC-Type"],
-                    int(to[len(URN) + 1 : -1]) if to else None,
+                    to,
                     size,
                     fields["WARC-Payload-Digest"].removeprefix("sha1:"),
                     None if to else payload,
@@ -178,14 +180,15 @@ def _parsed(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
 
 def _frame_of(rows: list[tuple]) -> pd.DataFrame:
     names = ["page_id", "url", "record_type", "refers_to", "payload_bytes", "payload_digest", "payload"]
-    return pd.DataFrame(rows, columns=names).astype({"refers_to": "Int64"})
+    return pd.DataFrame(rows, columns=names)
 
 
 def read_archive(spark: SparkSession, path: str) -> DataFrame:
     """The records of all archive files under ``path``; revisits have no payload of their own."""
     files = spark.read.format("binaryFile").option("pathGlobFilter", "part-*").load(path)
-    return files.select("content").mapInPandas(
+    records = files.select("content").mapInPandas(
         _parsed,
-        "page_id long, url string, record_type string, refers_to long, payload_bytes long, "
+        "page_id string, url string, record_type string, refers_to string, payload_bytes long, "
         "payload_digest string, payload binary",
     )
+    return records.withColumns({c: F.col(c).cast("long") for c in ("page_id", "refers_to")})

@@ -71,6 +71,18 @@ def test_archive_round_trip(spark, tmp_path):
         assert got[page_id].payload == (None if page_id in (1, 2) else body)
 
 
+def test_archive_keeps_large_and_missing_ids(spark, tmp_path):
+    long, big = "<p>same</p>" * 100, (1 << 60) + 3
+    rows = [(big, "http://a/", long), (big - 1, "http://b/", long), (None, "http://c/", long), (None, None, None), (5, "http://d/", "x"), (5, "http://d/", "x")]
+    warc.write_archive(spark.createDataFrame(rows, "page_id long, url string, html string"), str(tmp_path / "archive"))
+    read = warc.read_archive(spark, str(tmp_path / "archive")).collect()
+    got = Counter((r.page_id, r.record_type, r.refers_to, r.payload_bytes) for r in read)
+    assert got == Counter(
+        [(big, "response", None, 1100), (big - 1, "revisit", big, 1100), (None, "response", None, 1100), (None, "response", None, 0)]
+        + [(5, "response", None, 1)] * 2
+    )
+
+
 @pytest.mark.parametrize("weights", [[0.61, 0.3, 0.08, 0.01], [0.5] + [0.5 / 600] * 600, [0.203] + [0.797 / 19] * 19])
 def test_schedule_stays_within_one_block(weights):
     target = np.array(weights) / sum(weights)
