@@ -45,23 +45,24 @@ def write_shuffled_shards(
     The files lie in one folder per shard.  Two columns are added: ``shard`` and
     ``slot``, the place of the record in its shard, counted from 0 without gaps.
     """
-    if taken := sorted(set(df.columns) & {"shard", "slot"}):
+    if taken := sorted(set(df.columns) & {"shard", "slot", "bucket", "place"}):
         raise ValueError(f"columns {taken} exist already")
     spark = df.sparkSession
     total = df.agg(F.sum(text_bytes(F.col(text)))).first()[0] or 0
     per_shard = max(1, math.ceil(total / shards / bucket_bytes))
+    draw = F.pmod(F.xxhash64(F.lit(seed), F.lit("bucket"), F.col(key)), F.lit(per_shard))
     scattered = df.select(
         F.struct(*(F.col(f"`{c}`") for c in df.columns)).alias("record"),
-        shard_of(F.col(key), shards, seed).alias("shard"),
-        F.pmod(F.xxhash64(F.lit(seed), F.lit("bucket"), F.col(key)), F.lit(per_shard)).alias("bucket"),
+        (shard_of(F.col(key), shards, seed) * per_shard + draw).cast("int").alias("bucket"),
     )
+    # Buckets are numbered through all shards, and each one is a task of its own.
     buckets = (
-        scattered.repartition(max(1, shards * per_shard), "shard", "bucket")
-        .sortWithinPartitions("shard", "bucket", F.col("record")[key])
-        .groupBy("shard", "bucket")
+        scattered.repartitionById(shards * per_shard, "bucket")
+        .sortWithinPartitions("bucket", F.col("record")[key])
+        .groupBy("bucket")
         .agg(F.shuffle(F.collect_list("record"), seed).alias("records"))
     )
-    places = buckets.select("shard", "bucket", F.posexplode("records").alias("place", "record"))
+    places = buckets.select(F.expr(f"bucket DIV {per_shard}").cast("int").alias("shard"), "bucket", F.posexplode("records").alias("place", "record"))
     places.select("record.*", "bucket", "place", "shard").write.partitionBy("shard").parquet(path)
     return read_shards(spark, path)
 

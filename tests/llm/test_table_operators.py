@@ -125,6 +125,8 @@ def test_shards_hold_every_row_once(spark, tmp_path):
     assert Counter(got.doc_id) == Counter(r[0] for r in rows)
     for _, shard in got.groupby("shard"):
         assert sorted(shard.slot) == list(range(len(shard)))
+    with pytest.raises(ValueError):
+        sharding.write_shuffled_shards(df.withColumn("place", df.doc_id), str(tmp_path / "taken"), "doc_id", "text")
     grown = df.select("doc_id", sharding.shard_of(df.doc_id, 4).alias("a"), sharding.shard_of(df.doc_id, 5).alias("b"))
     assert grown.filter("a != b and b != 4").count() == 0
     assert math.isclose(grown.filter("b = 4").count() / 1000, 0.2, abs_tol=0.05)
