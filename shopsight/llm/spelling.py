@@ -77,7 +77,9 @@ def signatures(word: Column) -> Column:
 
 def near_words(words: DataFrame) -> DataFrame:
     """``word``, ``near`` and ``near_n`` for every two near words, in both directions."""
-    signed = words.select("word", "n", F.explode(signatures(F.col("word"))).alias("signature"))
+    # Words have twelve signatures each, which Spark's size estimate leaves out: without the hint
+    # it may send all of them through the driver to every executor.
+    signed = words.select("word", "n", F.explode(signatures(F.col("word"))).alias("signature")).hint("merge")
     a, b = signed.alias("a"), signed.alias("b")
     same = (F.col("a.signature") == F.col("b.signature")) & (F.col("a.word") < F.col("b.word"))
     pairs = a.join(b, same & (F.levenshtein(F.col("a.word"), F.col("b.word"), 1) == 1)).select(
@@ -93,7 +95,7 @@ def _roots(forms: DataFrame, steps: int) -> DataFrame:
     """``word`` and ``root``, the end of its chain of at most ``steps`` forms, of words with a form."""
     roots = stored(forms.select("word", F.col("form").alias("root")), "word-roots")
     for _ in range(math.ceil(math.log2(max(steps, 1)))):
-        ahead = roots.select(F.col("word").alias("root"), F.col("root").alias("next"))
+        ahead = roots.select(F.col("word").alias("root"), F.col("root").alias("next")).hint("merge")
         roots = stored(roots.join(ahead, "root", "left").select("word", F.coalesce("next", "root").alias("root")), "word-roots")
     return roots
 
@@ -121,6 +123,6 @@ def spelling_variants(docs: DataFrame, least_letters: int = 6, least_count: int
     # Occurrences grow by the factor with every form, which bounds the length of a chain.
     most = words.agg(F.max("n")).first()[0] or 1
     roots = _roots(found.filter("form IS NOT NULL"), math.ceil(math.log(most, times)))
-    return found.join(roots, "word", "left").select(
+    return found.join(roots.hint("merge"), "word", "left").select(
         "word", "form", F.coalesce("root", "word").alias("root"), "n", "n_near", "form_n"
     )

@@ -145,3 +145,13 @@ def test_divergence_matches_brute_force(spark, monkeypatch, block_terms, cells,
             want |= {(lang, source, part, item, value, rank) for rank, (value, item) in enumerate(ranked, 1)}
     assert {tuple(r) for r in found.collect()} == want
     assert divergence.source_divergence(spark.createDataFrame([], "text string, lang string, source string")).count() == 0
+
+
+def test_signed_words_are_not_sent_through_the_driver(spark, tmp_path, capsys):
+    spark.createDataFrame([("window", 90), ("windw", 5), ("windows", 7)], "word string, n long").write.parquet(f"{tmp_path}/words")
+    pairs = spelling.near_words(spark.read.parquet(f"{tmp_path}/words"))
+    pairs.explain()
+    assert "BroadcastHashJoin" not in capsys.readouterr().out
+    assert {(r["word"], r["near"]) for r in pairs.collect()} == {
+        ("window", "windw"), ("windw", "window"), ("window", "windows"), ("windows", "window")
+    }
