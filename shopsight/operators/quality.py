@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from shopsight.functions.exprs import MICROS_PER_DAY, key_count, micros_to_date
+from shopsight.functions.exprs import MICROS_PER_DAY, key_count, micros_to_date, row_digest
 from shopsight.sources.events import SESSION_ID_KEY, session_id, session_key
 
 
@@ -22,36 +22,28 @@ def event_log_quality(logs: dict[str, DataFrame]) -> DataFrame:
     """Per log and raw shard date: rows, repeated rows and counts of each tolerated defect.
 
     ``logs`` maps a source name to a raw log.  Repeated rows are rows minus
-    distinct rows over all columns; rows are first grouped by their full content
-    (a partial aggregate), so counting repeats costs one pass.  Fails on an event
-    holding the session id parameter twice, as the load would.
+    distinct rows over all columns, which are told apart by a digest.  Fails on an
+    event holding the session id parameter twice, as the load would.
     """
     parts = []
+    late = F.col("event_server_timestamp_offset")
     for source, raw in logs.items():
-        columns = raw.columns
-        checked = raw.withColumn("_sid", session_id("event_params", on_repeat="fail"))
-        grouped = checked.groupBy(*columns, "_sid").agg(F.count(F.lit(1)).alias("_n"))
+        checked = raw.select(
+            "event_date",
+            row_digest(raw.columns).alias("_row"),
+            F.col("user_pseudo_id").isNull().alias("null_user"),
+            session_id("event_params", on_repeat="fail").isNull().alias("no_session_id"),
+            _text_session_id().alias("text_session_id"),
+            F.col("event_params").isNull().alias("null_params"),
+            (late.isNull() | (late > F.lit(MICROS_PER_DAY))).alias("late_rows"),
+            F.col("ecommerce.purchase_revenue").isNotNull().alias("revenue_rows"),
+        )
         parts.append(
-            grouped.groupBy("event_date")
+            checked.groupBy("event_date")
             .agg(
-                F.sum("_n").alias("rows"),
-                (F.sum("_n") - F.count(F.lit(1))).alias("repeated_rows"),
-                F.sum(F.when(F.col("user_pseudo_id").isNull(), F.col("_n")).otherwise(0)).alias("null_user"),
-                F.sum(F.when(F.col("_sid").isNull(), F.col("_n")).otherwise(0)).alias("no_session_id"),
-                F.sum(F.when(F.coalesce(_text_session_id(), F.lit(False)), F.col("_n")).otherwise(0)).alias(
-                    "text_session_id"
-                ),
-                F.sum(F.when(F.col("event_params").isNull(), F.col("_n")).otherwise(0)).alias("null_params"),
-                F.sum(
-                    F.when(
-                        F.col("event_server_timestamp_offset").isNull()
-                        | (F.col("event_server_timestamp_offset") > F.lit(MICROS_PER_DAY)),
-                        F.col("_n"),
-                    ).otherwise(0)
-                ).alias("late_rows"),
-                F.sum(F.when(F.col("ecommerce.purchase_revenue").isNotNull(), F.col("_n")).otherwise(0)).alias(
-                    "revenue_rows"
-                ),
+                F.count(F.lit(1)).alias("rows"),
+                (F.count(F.lit(1)) - F.count_distinct("_row")).alias("repeated_rows"),
+                *[F.count_if(c).alias(c) for c in checked.columns[2:]],
             )
             .select(F.lit(source).alias("source"), "*")
         )

@@ -8,7 +8,8 @@ import re
 
 import pytest
 
-from shopsight.operators import behaviour, cohorts, funnel, gaps, segments, sequence, transactions
+from shopsight.functions.exprs import row_digest
+from shopsight.operators import behaviour, cohorts, funnel, gaps, quality, segments, sequence, transactions
 from shopsight.plans.common import flat_events, sessions_of
 from shopsight.sources.events import read_event_table
 
@@ -107,3 +108,23 @@ def test_next_events_do_not_depend_on_bucket_width(spark, sf01):
     a = sorted((tuple(r) for r in sequence.with_next_event(events).collect()), key=str)
     b = sorted((tuple(r) for r in sequence.with_next_event(events, bucket_micros=1_000_000).collect()), key=str)
     assert a == b
+
+
+def test_row_digests_tell_rows_apart_as_grouping_does(spark):
+    # Values are made up to look alike as text.
+    rows = [
+        ("a", [(None, 0.0)]), ("a", [(None, -0.0)]), ("a", []), ("a", None), ("a", [None]), (None, [("a", None)]),
+        ("a", [("x", 1.0), ("y", 1.0)]), ("a", [("y", 1.0), ("x", 1.0)]), ("a", [(None, float("nan"))]), ("a", [("NaN", None)]),
+        ('":-0.0,', None), ('":0.0,', None), ("null", None), (None, None), ("a", [("x", 1.0), ("y", 1.0)]),
+    ]
+    df = spark.createDataFrame(rows, "k string, v array<struct<s: string, d: double>>")
+    with_digest = df.select("*", row_digest(df.columns).alias("digest"))
+    groups = df.distinct().count()
+    assert groups == 13
+    assert with_digest.select("digest").distinct().count() == with_digest.distinct().count() == groups
+
+
+def test_repeated_rows_are_counted_without_grouping_whole_rows(spark, sf01):
+    raw = read_event_table(spark, sf01)
+    grouped = [line for line in _plan(quality.event_log_quality({"daily": raw})).splitlines() if line.startswith("Keys")]
+    assert grouped and not any("event_params" in line for line in grouped)
