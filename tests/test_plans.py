@@ -11,6 +11,7 @@ import pytest
 from shopsight.functions.exprs import row_digest
 from shopsight.operators import behaviour, cohorts, funnel, gaps, quality, segments, sequence, transactions
 from shopsight.plans.common import flat_events, sessions_of
+from shopsight.plans.pipelines import distinct_events
 from shopsight.sources.events import read_event_table
 
 
@@ -128,3 +129,9 @@ def test_repeated_rows_are_counted_without_grouping_whole_rows(spark, sf01):
     raw = read_event_table(spark, sf01)
     grouped = [line for line in _plan(quality.event_log_quality({"daily": raw})).splitlines() if line.startswith("Keys")]
     assert grouped and not any("event_params" in line for line in grouped)
+
+
+def test_repeated_events_are_dropped_without_grouping_whole_rows(spark, sf01):
+    raw = read_event_table(spark, sf01)
+    grouped = [line for line in _plan(distinct_events(raw, raw.limit(0))).splitlines() if line.startswith("Keys")]
+    assert grouped and not any("event_params" in line for line in grouped)
