Find gap sessions from bucket summaries instead of windows over events

Symptom: streaming_gap_sessions and gap_based_sessions read the events four times and sorted them for two windows and two joins.
Evidence: the plan of gap_sessions had 4 scans, 12 exchanges and 6 windows; streaming_gap_sessions read 3,863,902 rows on the 0.01 GB input.
Fix: time buckets are no wider than the gap, so each lies within one session; starts come from one summary row per user and bucket, joined once.
Effect: at 1 GB of input CPU 1896 -> 1637 s, shuffle 6.27 -> 5.91 GB, spill 0.00 -> 0.00 GB, read 8.78 -> 8.03 GB, longest task 11 -> 12 s, peak JVM execution memory of a task 273 -> 154 MB; at 6 GB of input CPU 9606 -> 5929 s, shuffle 54.58 -> 48.37 GB, spill 25.35 -> 26.12 GB, read 53.04 -> 48.17 GB, longest task 25 -> 20 s, peak JVM execution memory of a task 1778 -> 1745 MB; with hot keys, at 1 GB of input CPU 1772 -> 1687 s, shuffle 6.63 -> 6.23 GB, spill 0.00 -> 0.00 GB, read 8.80 -> 8.02 GB, longest task 11 -> 14 s, peak JVM execution memory of a task 348 -> 178 MB.

@@ -2,18 +2,18 @@
 
 A new session starts at a user's first event and whenever the time since the
 previous event exceeds the gap.  A per-user ``lag`` window would put an automated
-browser's whole history into one task, so the timeline is cut into time buckets:
+browser's whole history into one task, so the timeline is cut into time buckets no
+wider than the gap.  Two events of one bucket are then never further apart than the
+gap, so a bucket lies within a single session:
 
-1. per (user, bucket) the latest timestamp is aggregated, and a window over those
-   summary rows gives each bucket the latest timestamp of the user's previous
-   non-empty bucket;
-2. inside (user, bucket) partitions, ``lag`` (falling back to that value) finds
-   each event's predecessor and flags session starts;
-3. per (user, bucket) the latest start is aggregated and carried forward over the
-   summary rows, so every event learns the start of the session it belongs to.
+1. per (user, bucket) the first and last timestamp are aggregated;
+2. a window over those summary rows compares each bucket's first event with the
+   last one of the user's previous non-empty bucket, and carries the latest session
+   start forward;
+3. every event takes the session start of its bucket.
 
-Windows over events never hold more than one bucket of one user; windows over the
-summaries hold at most (time span / bucket width) rows per user.
+Events are only aggregated and joined; the window over the summaries holds at most
+(time span / bucket width) rows per user.
 """
 
 from __future__ import annotations
@@ -32,44 +32,29 @@ def with_gap_session_start(
     gap_micros: int = DEFAULT_GAP_MICROS,
     bucket_micros: int = DEFAULT_BUCKET_MICROS,
 ) -> DataFrame:
-    """Add ``_t`` (epoch microseconds) and ``_session_start_t`` to events with a non-NULL key."""
+    """Add ``_t`` (epoch microseconds) and ``_session_start_t`` to events with a non-NULL key.
+
+    Buckets are ``bucket_micros`` wide, or as wide as the gap if that is less.
+    """
+    width = F.lit(min(bucket_micros, gap_micros + 1))
     e = (
         events.where(F.col(key).isNotNull() & F.col("event_timestamp").isNotNull())
         .withColumn("_t", F.unix_micros("event_timestamp"))
-        .withColumn("_b", F.floor(F.col("_t") / F.lit(bucket_micros)))
+        .withColumn("_b", F.col("_t") - F.pmod("_t", width))
     )
-    per_bucket = Window.partitionBy(key).orderBy("_b")
-    prev_bucket = (
+    in_order = Window.partitionBy(key).orderBy("_b")
+    idle = F.col("_first") - F.lag("_last").over(in_order)
+    starts = (
         e.groupBy(key, "_b")
-        .agg(F.max("_t").alias("_mx"))
-        .select(key, "_b", F.lag("_mx").over(per_bucket).alias("_prev_bucket_t"))
-    )
-    inside = Window.partitionBy(key, "_b").orderBy("_t")
-    flagged = e.join(prev_bucket, [key, "_b"]).withColumn(
-        "_prev", F.coalesce(F.lag("_t").over(inside), F.col("_prev_bucket_t"))
-    )
-    flagged = flagged.withColumn(
-        "_start_t",
-        F.when(F.col("_prev").isNull() | (F.col("_t") - F.col("_prev") > F.lit(gap_micros)), F.col("_t")),
-    )
-    carried = (
-        flagged.groupBy(key, "_b")
-        .agg(F.max("_start_t").alias("_last_start"))
+        .agg(F.min("_t").alias("_first"), F.max("_t").alias("_last"))
+        .withColumn("_start_t", F.when(idle.isNull() | (idle > F.lit(gap_micros)), F.col("_first")))
         .select(
             key,
             "_b",
-            F.max("_last_start")
-            .over(per_bucket.rowsBetween(Window.unboundedPreceding, -1))
-            .alias("_carried"),
+            F.max("_start_t").over(in_order.rowsBetween(Window.unboundedPreceding, 0)).alias("_session_start_t"),
         )
     )
-    running = F.max("_start_t").over(inside.rowsBetween(Window.unboundedPreceding, 0))
-    return (
-        flagged.withColumn("_running", running)
-        .join(carried, [key, "_b"])
-        .withColumn("_session_start_t", F.coalesce("_running", "_carried"))
-        .drop("_b", "_prev_bucket_t", "_prev", "_start_t", "_running", "_carried")
-    )
+    return e.join(starts, [key, "_b"]).drop("_b")
 
 
 def gap_sessions(events: DataFrame, gap_micros: int = DEFAULT_GAP_MICROS) -> DataFrame:

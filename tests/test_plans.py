@@ -7,6 +7,7 @@ import io
 import re
 
 import pytest
+from pyspark.sql import functions as F
 
 from shopsight.functions.exprs import row_digest
 from shopsight.operators import behaviour, cohorts, funnel, gaps, quality, segments, sequence, transactions
@@ -104,6 +105,28 @@ def test_gap_sessions_do_not_depend_on_bucket_width(spark, sf01):
     assert [(r[0], int(r[1].timestamp() * 1_000_000)) for r in wide] == narrow
 
 
+def test_gap_sessions_read_the_events_once_per_side_of_one_join(spark, sf01):
+    plan = _plan(gaps.gap_sessions(flat_events(spark, sf01)))
+    assert len(re.findall(r"^\(\d+\) Scan parquet", plan, re.M)) == 2, plan
+
+
+def test_gap_sessions_of_repeated_exact_gap_and_missing_values(spark):
+    # microseconds around 1970 made up for the test: pauses of exactly the gap, one microsecond more, repeats and NULLs
+    gap = 1_800_000_000
+    times = {"a": [-gap - 5, -5, -5, gap - 5, 2 * gap - 4, 9 * gap], "b": [0, 1, gap + 1, 2 * gap + 2], "c": [None], None: [7]}
+    rows = [(u, t, "purchase" if t == -5 else "view_item", s) for u, ts in times.items() for t in ts for s in (None, 1)]
+    events = spark.createDataFrame(rows, "user_pseudo_id string, t long, event_name string, ga_session_id long")
+    events = events.withColumn("event_timestamp", F.timestamp_micros("t")).drop("t")
+    got = gaps.gap_sessions(events).withColumns({c: F.unix_micros(c) for c in ("session_start", "session_end")})
+    assert sorted(map(tuple, got.collect())) == [
+        ("a", -gap - 5, gap - 5, 8, 1, 4),
+        ("a", 2 * gap - 4, 2 * gap - 4, 2, 1, 0),
+        ("a", 9 * gap, 9 * gap, 2, 1, 0),
+        ("b", 0, gap + 1, 6, 1, 0),
+        ("b", 2 * gap + 2, 2 * gap + 2, 2, 1, 0),
+    ]
+
+
 def test_next_events_do_not_depend_on_bucket_width(spark, sf01):
     events = flat_events(spark, sf01).select("unique_session_id", "event_timestamp", "event_name")
     a = sorted((tuple(r) for r in sequence.with_next_event(events).collect()), key=str)
